@@ -46,9 +46,7 @@ def test_profiles_do_not_see_validation_targets(spark):
     train = long_series(base.where("date < DATE '2020-07-01'"))
     a = fe.feature_matrix(frame, train).orderBy("date").collect()
     moved = base.selectExpr("date", "CASE WHEN date >= DATE '2020-07-01' THEN revenue * 7 ELSE revenue END "
-                            "AS revenue", "cogs * 3 AS cogs")
-    moved = moved.selectExpr("date", "revenue",
-                             "CASE WHEN date >= DATE '2020-07-01' THEN cogs ELSE cogs / 3 END AS cogs")
+                            "AS revenue", "CASE WHEN date >= DATE '2020-07-01' THEN cogs * 3 ELSE cogs END AS cogs")
     changed = long_series(moved.where("date < DATE '2020-07-01'"))
     b = fe.feature_matrix(frame, changed).orderBy("date").collect()
     assert a == b
