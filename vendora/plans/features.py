@@ -87,9 +87,15 @@ def seasonal_profiles(train: DataFrame, keys=()) -> DataFrame:
     return md.unionByName(mdow)
 
 
-def leave_year_out_profile(train: DataFrame, keys=()) -> DataFrame:
-    """(month, day) mean of y over the other years of each cell; with no
-    other year, the target's overall mean without the row's year."""
+def leave_year_out_profile(train: DataFrame, keys=(), fallback: str = "other_years") -> DataFrame:
+    """(month, day) mean of y over the other years of each cell.
+
+    With no other year in the cell, ``fallback="other_years"`` gives the
+    target's overall mean without the row's year, (G - s) / max(M - n, 1).
+    That value is a linear function of the row's own target whenever the
+    training rows span one year, so model features use
+    ``fallback="none"`` (null, later filled with the training mean).
+    """
     cells = (train.where(F.col("y").isNotNull())
              .groupBy(*keys, "target", F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
                       F.year("date").alias("year"))
@@ -98,8 +104,9 @@ def leave_year_out_profile(train: DataFrame, keys=()) -> DataFrame:
     series = Window.partitionBy(*keys, "target")
     big_s, big_n = F.sum("s").over(cell), F.sum("n").over(cell)
     g, m = F.sum("s").over(series), F.sum("n").over(series)
+    others = (g - F.col("s")) / F.greatest(m - F.col("n"), F.lit(1))
     value = F.when(big_n > F.col("n"), (big_s - F.col("s")) / (big_n - F.col("n"))) \
-        .otherwise((g - F.col("s")) / F.greatest(m - F.col("n"), F.lit(1)))
+        .otherwise(others if fallback == "other_years" else F.lit(None).cast("double"))
     return cells.select(*keys, "target", "month", "day", "year", value.alias("value"))
 
 
@@ -113,7 +120,8 @@ def feature_matrix(frame: DataFrame, train: DataFrame, keys=(), oof: bool = Fals
 
     Profiles come from ``train`` rows of the same keys only. With ``oof`` the
     (month, day) profile of a date is its leave-year-out value (training
-    dates) or the training mean (other dates). Remaining gaps are filled with
+    dates) or the training mean (other dates, and cells seen in one year
+    only, so no feature is computed from the row's own target). Remaining gaps are filled with
     the column mean over the frame's rows of the same keys.
     """
     keys = list(keys)
@@ -127,7 +135,8 @@ def feature_matrix(frame: DataFrame, train: DataFrame, keys=(), oof: bool = Fals
     mdow = mdow.select(*keys, "month", "dow", *[F.col(t).alias(f"mdow_{t}") for t in TARGETS])
     out = base.join(mdow, [*keys, "month", "dow"], "left")
     if oof:
-        loo = _wide_profile(leave_year_out_profile(train, keys), keys, ["month", "day", "year"])
+        loo = _wide_profile(leave_year_out_profile(train, keys, fallback="none"), keys,
+                            ["month", "day", "year"])
         loo = loo.select(*keys, "month", "day", "year", *[F.col(t).alias(f"md_{t}") for t in TARGETS])
         means = train.groupBy(*keys).agg(
             *[F.avg(F.when(F.col("target") == t, as_double("y"))).alias(f"mean_{t}") for t in TARGETS])
