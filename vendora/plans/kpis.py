@@ -20,13 +20,35 @@ from vendora.sources.tables import load_tables
 from vendora.sources.writers import write_json_row
 
 
-def _value(df: DataFrame, key_col: str, key, value_col: str, name: str) -> DataFrame:
-    """One-row frame holding ``value_col`` of the row where ``key_col == key``."""
-    return df.agg(F.max(F.when(F.col(key_col) == F.lit(key), F.col(value_col))).alias(name))
+# Output order of the 33 metrics.
+KPI_COLUMNS = (
+    "pre_2019_avg_daily_revenue", "post_2019_avg_daily_revenue", "revenue_drop_pct_after_2018",
+    "corr_revenue_orders", "corr_revenue_sessions", "corr_revenue_conversion_proxy",
+    "fixed_promo_margin_pct", "fixed_promo_gp_vnd", "cod_cancel_pct", "credit_card_cancel_pct",
+    "streetwear_revenue_share_pct", "streetwear_refund_share_pct", "streetwear_stockout_pct",
+    "streetwear_overstock_pct", "streetwear_days_of_supply", "cod_revenue_at_risk_vnd",
+    "streetwear_wrong_size_10pct_savings_vnd", "weekday_best", "weekday_worst", "peak_month",
+    "trough_month", "aov_vnd", "units_per_order", "promo_penetration_pct", "repeat_purchase_rate_pct",
+    "return_rate_order_pct", "cancel_rate_pct", "best_channel_aov_name", "best_channel_aov_vnd",
+    "best_channel_cancel_name", "best_channel_cancel_pct", "worst_channel_cancel_name",
+    "worst_channel_cancel_pct",
+)
+
+
+def _values(df: DataFrame, key_col: str, picks: dict[str, tuple]) -> DataFrame:
+    """One-row frame: for each output name, ``value`` of the row whose
+    ``key_col`` equals ``key``, for ``picks = {name: (key, value)}``. All
+    picks from one frame share one aggregate, so the frame is computed once."""
+    return df.agg(*[F.max(F.when(F.col(key_col) == F.lit(key), value)).alias(name)
+                    for name, (key, value) in picks.items()])
 
 
 def kpi_summary(tables) -> DataFrame:
-    """Build the marts and compute the headline metrics in one row."""
+    """Build the marts and compute the headline metrics in one row.
+
+    Every source frame (marts and per-group results) appears once in the
+    plan: metrics that read the same frame are picked in one aggregate.
+    """
     daily = daily_series(tables["daily_revenue"])
     funnel = daily_funnel(tables["daily_revenue"], tables["web_traffic"], tables["shop_orders"])
     orders = order_facts(tables["shop_orders"], tables["order_items"], tables["products"],
@@ -48,44 +70,47 @@ def kpi_summary(tables) -> DataFrame:
     basket = c.basket_metrics(tables["order_items"])
     outcome = c.order_outcome_rates(tables["shop_orders"], tables["order_returns"])
     extremes = c.channel_extremes(c.channel_quality(orders))
+    hundred = F.lit(100.0)
 
     parts = [
         shift,
-        _value(corr, "measure", "orders", "correlation", "corr_revenue_orders"),
-        _value(corr, "measure", "sessions", "correlation", "corr_revenue_sessions"),
-        _value(corr, "measure", "conversion_proxy", "correlation", "corr_revenue_conversion_proxy"),
-        _value(types.withColumn("m", F.lit(100.0) * F.col("margin")), "promo_type", "fixed", "m",
-               "fixed_promo_margin_pct"),
-        _value(types.withColumn("g", F.col("gross_profit").cast("double")), "promo_type", "fixed", "g",
-               "fixed_promo_gp_vnd"),
-        _value(cancel, "payment_method", "cod", "cancel_pct", "cod_cancel_pct"),
-        _value(cancel, "payment_method", "credit_card", "cancel_pct", "credit_card_cancel_pct"),
-        _value(portfolio.withColumn("s", F.lit(100.0) * F.col("revenue_share")), "category", "Streetwear", "s",
-               "streetwear_revenue_share_pct"),
-        _value(refunds, "category", "Streetwear", "refund_share_pct", "streetwear_refund_share_pct"),
-        _value(portfolio.withColumn("s", F.lit(100.0) * F.col("stockout_rate")), "category", "Streetwear", "s",
-               "streetwear_stockout_pct"),
-        _value(portfolio.withColumn("s", F.lit(100.0) * F.col("overstock_rate")), "category", "Streetwear", "s",
-               "streetwear_overstock_pct"),
-        _value(portfolio, "category", "Streetwear", "mean_days_of_supply", "streetwear_days_of_supply"),
+        _values(corr, "measure", {
+            "corr_revenue_orders": ("orders", F.col("correlation")),
+            "corr_revenue_sessions": ("sessions", F.col("correlation")),
+            "corr_revenue_conversion_proxy": ("conversion_proxy", F.col("correlation"))}),
+        _values(types, "promo_type", {
+            "fixed_promo_margin_pct": ("fixed", hundred * F.col("margin")),
+            "fixed_promo_gp_vnd": ("fixed", F.col("gross_profit").cast("double"))}),
+        _values(cancel, "payment_method", {
+            "cod_cancel_pct": ("cod", F.col("cancel_pct")),
+            "credit_card_cancel_pct": ("credit_card", F.col("cancel_pct"))}),
+        _values(portfolio, "category", {
+            "streetwear_revenue_share_pct": ("Streetwear", hundred * F.col("revenue_share")),
+            "streetwear_stockout_pct": ("Streetwear", hundred * F.col("stockout_rate")),
+            "streetwear_overstock_pct": ("Streetwear", hundred * F.col("overstock_rate")),
+            "streetwear_days_of_supply": ("Streetwear", F.col("mean_days_of_supply"))}),
+        _values(refunds, "category", {
+            "streetwear_refund_share_pct": ("Streetwear", F.col("refund_share_pct"))}),
         c.revenue_at_risk(orders).select(F.col("value").alias("cod_revenue_at_risk_vnd")),
         c.refund_savings(returns).select(F.col("value").alias("streetwear_wrong_size_10pct_savings_vnd")),
-        _value(peaks, "measure", "weekday_best", "label", "weekday_best"),
-        _value(peaks, "measure", "weekday_worst", "label", "weekday_worst"),
-        _value(peaks.withColumn("m", F.col("label").try_cast("int")), "measure", "peak_month", "m", "peak_month"),
-        _value(peaks.withColumn("m", F.col("label").try_cast("int")), "measure", "trough_month", "m", "trough_month"),
+        _values(peaks, "measure", {
+            "weekday_best": ("weekday_best", F.col("label")),
+            "weekday_worst": ("weekday_worst", F.col("label")),
+            "peak_month": ("peak_month", F.col("label").try_cast("int")),
+            "trough_month": ("trough_month", F.col("label").try_cast("int"))}),
         basket.select(F.col("aov").alias("aov_vnd"), "units_per_order"),
         promo_penetration(tables["order_items"]).select("promo_penetration_pct"),
         c.repeat_purchase_rate(tables["shop_orders"]).select("repeat_purchase_rate_pct"),
         outcome.select("return_rate_order_pct", "cancel_rate_pct"),
-        _value(extremes, "measure", "best_aov", "order_source", "best_channel_aov_name"),
-        _value(extremes, "measure", "best_aov", "value", "best_channel_aov_vnd"),
-        _value(extremes, "measure", "best_cancel", "order_source", "best_channel_cancel_name"),
-        _value(extremes, "measure", "best_cancel", "value", "best_channel_cancel_pct"),
-        _value(extremes, "measure", "worst_cancel", "order_source", "worst_channel_cancel_name"),
-        _value(extremes, "measure", "worst_cancel", "value", "worst_channel_cancel_pct"),
+        _values(extremes, "measure", {
+            "best_channel_aov_name": ("best_aov", F.col("order_source")),
+            "best_channel_aov_vnd": ("best_aov", F.col("value")),
+            "best_channel_cancel_name": ("best_cancel", F.col("order_source")),
+            "best_channel_cancel_pct": ("best_cancel", F.col("value")),
+            "worst_channel_cancel_name": ("worst_cancel", F.col("order_source")),
+            "worst_channel_cancel_pct": ("worst_cancel", F.col("value"))}),
     ]
-    return reduce(lambda a, b: a.crossJoin(b), parts)
+    return reduce(lambda a, b: a.crossJoin(b), parts).select(*KPI_COLUMNS)
 
 
 def kpi_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

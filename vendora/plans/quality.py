@@ -115,6 +115,11 @@ FOREIGN_KEYS = [
     ("inventory", "product_id", "products", "product_id", False),
 ]
 
+# The same relations grouped by parent: (parent, column) -> {position: (child, column, optional)}.
+FOREIGN_KEYS_BY_PARENT: dict[tuple[str, str], dict[int, tuple[str, str, bool]]] = {}
+for _i, (_child, _ccol, _parent, _pcol, _optional) in enumerate(FOREIGN_KEYS):
+    FOREIGN_KEYS_BY_PARENT.setdefault((_parent, _pcol), {})[_i] = (_child, _ccol, _optional)
+
 # Date used for coverage: table -> (first-date column, last-date column).
 COVERAGE_DATES = {
     "shop_orders": ("order_date", "order_date"),
@@ -209,17 +214,29 @@ def composite_key_audit(tables) -> DataFrame:
 
 def foreign_key_audit(tables) -> DataFrame:
     """Child rows whose value matches no parent value. A null child value is
-    an orphan, except in optional relations."""
+    an orphan, except in optional relations.
+
+    The keys of every child of one parent are tagged, unioned and anti-joined
+    to that parent once, so each parent is read and shuffled once however
+    many children point at it. Null keys never match, so they count as
+    orphans; adaptive execution splits their partition if it is large.
+    """
+    spark = tables[FOREIGN_KEYS[0][0]].sparkSession
     frames = []
-    for child, ccol, parent, pcol, optional in FOREIGN_KEYS:
-        kids = tables[child].select(F.col(ccol).alias("k"))
-        if optional:
-            kids = kids.where(F.col("k").isNotNull())
-        parents = tables[parent].select(F.col(pcol).alias("k"))
-        frames.append(kids.join(parents, "k", "left_anti")
-                      .agg(F.count(F.lit(1)).alias("orphans"))
-                      .select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
-                              F.lit(parent).alias("parent_table"), "orphans"))
+    for (parent, pcol), relations in FOREIGN_KEYS_BY_PARENT.items():
+        kids = []
+        for i, (child, ccol, optional) in relations.items():
+            k = tables[child].select(F.lit(i).alias("relation"), F.col(ccol).alias("k"))
+            kids.append(k.where(F.col("k").isNotNull()) if optional else k)
+        parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
+        missing = (_union(kids).join(parents, "k", "left_anti")
+                   .groupBy("relation").agg(F.count(F.lit(1)).alias("unmatched")))
+        domain = spark.createDataFrame(
+            [(i, child, ccol, parent) for i, (child, ccol, _) in relations.items()],
+            "relation int, child_table string, child_column string, parent_table string")
+        frames.append(domain.join(missing, "relation", "left")
+                      .select("child_table", "child_column", "parent_table",
+                              F.coalesce("unmatched", F.lit(0)).cast("bigint").alias("orphans")))
     return _union(frames)
 
 
@@ -245,16 +262,26 @@ def missing_dates(tables, names=tuple(DAILY_TABLES)) -> DataFrame:
     return _union(frames)
 
 
+def _order_events(tables) -> tuple[DataFrame, DataFrame]:
+    """Shipments and returns joined to their orders (inner, on order_id),
+    with every column the event and status audits read, so both audits share
+    one join of each."""
+    orders = tables["shop_orders"].select("order_id", "order_date", "order_status")
+    ships = tables["shipments"].select("order_id", "ship_date", "delivery_date")
+    rets = tables["order_returns"].select("order_id", "return_date")
+    return ships.join(orders, "order_id"), rets.join(orders, "order_id")
+
+
 def event_order_audit(tables) -> DataFrame:
     """Shipment and return events dated before the events they must follow.
     Inner joins on order_id of stored rows; the same day is valid."""
-    orders = tables["shop_orders"].select("order_id", "order_date")
+    ship_orders, ret_orders = _order_events(tables)
     ships = tables["shipments"].select("order_id", "ship_date", "delivery_date")
     rets = tables["order_returns"].select("order_id", "return_date")
-    ship_checks = _rule_counts(ships.join(orders, "order_id"), "shipments", {
+    ship_checks = _rule_counts(ship_orders, "shipments", {
         "ship_date < order_date": "ship_date < order_date",
         "delivery_date < order_date": "delivery_date < order_date"}, "check_name", "violations")
-    ret_order = _rule_counts(rets.join(orders, "order_id"), "order_returns", {
+    ret_order = _rule_counts(ret_orders, "order_returns", {
         "return_date < order_date": "return_date < order_date"}, "check_name", "violations")
     ret_ship = _rule_counts(rets.join(ships, "order_id"), "order_returns", {
         "return_date < delivery_date": "return_date < delivery_date"}, "check_name", "violations")
@@ -263,33 +290,61 @@ def event_order_audit(tables) -> DataFrame:
 
 def promo_window_audit(tables) -> DataFrame:
     """Order lines that used a promotion outside its inclusive date window,
-    for promo_id and for promo_id_2; repeated rows count each time."""
-    lines = (tables["order_items"].select("order_id", "promo_id", "promo_id_2")
-             .join(tables["shop_orders"].select("order_id", "order_date"), "order_id"))
-    promos = tables["promotions"].select("promo_id", "start_date", "end_date")
-    frames = []
-    for column in ("promo_id", "promo_id_2"):
-        window = promos.select(F.col("promo_id").alias(column), "start_date", "end_date")
-        frames.append(lines.select(column, "order_date").join(window, column)
-                      .agg(F.count_if((F.col("order_date") < F.col("start_date"))
-                                      | (F.col("order_date") > F.col("end_date"))).alias("violations"))
-                      .select(F.lit(column).alias("promo_column"), "violations"))
-    return _union(frames)
+    for promo_id and for promo_id_2; repeated rows count each time.
+
+    Both promotion columns are unpivoted in one pass and lines without a
+    promotion (most of them) are dropped before any join."""
+    columns = ("promo_id", "promo_id_2")
+    used = (tables["order_items"]
+            .select("order_id", F.inline(F.array(*[F.struct(F.lit(c).alias("promo_column"),
+                                                              F.col(c).alias("promo"))
+                                                     for c in columns])))
+            .where(F.col("promo").isNotNull()))
+    promos = tables["promotions"].select(F.col("promo_id").alias("promo"), "start_date", "end_date")
+    counted = (used.join(tables["shop_orders"].select("order_id", "order_date"), "order_id")
+               .join(promos, "promo")
+               .groupBy("promo_column")
+               .agg(F.count_if((F.col("order_date") < F.col("start_date"))
+                               | (F.col("order_date") > F.col("end_date"))).alias("violations")))
+    domain = tables["order_items"].sparkSession.createDataFrame([(c,) for c in columns], "promo_column string")
+    return (domain.join(counted, "promo_column", "left")
+            .select("promo_column", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
 def status_audit(tables) -> DataFrame:
     """Shipments and returns whose order's stored status forbids them."""
-    orders = tables["shop_orders"].select("order_id", "order_status")
+    ship_orders, ret_orders = _order_events(tables)
     status = F.col("order_status")
-    ships = (tables["shipments"].select("order_id").join(orders, "order_id")
-             .agg(F.count_if(~status.isin(*SHIPMENT_STATUSES)).alias("violations"))
+    ships = (ship_orders.agg(F.count_if(~status.isin(*SHIPMENT_STATUSES)).alias("violations"))
              .select(F.lit("shipments").alias("table_name"), "violations"))
-    rets = (tables["order_returns"].select("order_id").join(orders, "order_id")
-            .agg(F.count_if(status != F.lit("returned")).alias("violations"))
+    rets = (ret_orders.agg(F.count_if(status != F.lit("returned")).alias("violations"))
             .select(F.lit("order_returns").alias("table_name"), "violations"))
     return ships.unionByName(rets)
 
 
+def row_rule_audit(tables) -> DataFrame:
+    """The null, sign, domain and cross-field audits as rows of (audit,
+    table_name, check_name, violations), with every rule of a table in one
+    aggregate: one scan per table for all four audits."""
+    families = (("null_audit", {t: {c: f"`{c}` IS NULL" for c in cols} for t, cols in REQUIRED_COLUMNS.items()}),
+                ("sign_audit", {t: {r: r for r in rules} for t, rules in SIGN_RULES.items()}),
+                ("domain_audit", DOMAIN_RULES),
+                ("cross_field_audit", CROSS_FIELD_RULES))
+    per_table: dict[str, list[tuple[str, str, str]]] = {}
+    for audit, rules_by_table in families:
+        for t, rules in rules_by_table.items():
+            per_table.setdefault(t, []).extend((audit, name, pred) for name, pred in rules.items())
+    frames = []
+    for t, rules in per_table.items():
+        counts = [F.count_if(F.expr(pred)).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)]
+        packed = F.array(*[F.struct(F.lit(audit).alias("audit"), F.lit(name).alias("check_name"),
+                                    F.col(f"r{i}").cast("bigint").alias("violations"))
+                           for i, (audit, name, _) in enumerate(rules)])
+        frames.append(tables[t].agg(*counts).select(F.inline(packed))
+                      .select("audit", F.lit(t).alias("table_name"), "check_name", "violations"))
+    return _union(frames)
+
+
 def quality_audit(tables) -> DataFrame:
     """Every audit as rows of (audit, table_name, check_name, violations)."""
     def shape(df, audit, table, check, count):
@@ -297,10 +352,7 @@ def quality_audit(tables) -> DataFrame:
                          F.col(check).cast("string").alias("check_name"),
                          F.col(count).cast("bigint").alias("violations"))
     return _union([
-        shape(null_audit(tables), "null_audit", "table_name", "column_name", "null_count"),
-        shape(sign_audit(tables), "sign_audit", "table_name", "check_name", "violations"),
-        shape(domain_audit(tables), "domain_audit", "table_name", "check_name", "violations"),
-        shape(cross_field_audit(tables), "cross_field_audit", "table_name", "check_name", "violations"),
+        row_rule_audit(tables),
         shape(primary_key_audit(tables), "primary_key_audit", "table_name", "key_column", "duplicates"),
         shape(composite_key_audit(tables), "composite_key_audit", "table_name", "key_columns",
               "duplicates"),
