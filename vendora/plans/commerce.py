@@ -152,21 +152,43 @@ def revenue_correlations(funnel: DataFrame) -> DataFrame:
 
 # --- promotions -----------------------------------------------------------
 
-def _line_economics(grouped) -> DataFrame:
-    return (grouped.agg(F.count(F.lit(1)).alias("lines"), dec(F.sum("revenue")).alias("revenue"),
-                        dec(F.sum("gross_profit")).alias("gross_profit"),
-                        F.avg("discount_rate").alias("mean_discount_rate"))
+def line_cells(lines: DataFrame) -> DataFrame:
+    """Order lines reduced to additive measures per (category, promo_type,
+    promo_used) cell: line count, revenue, gross profit, units, and the sum
+    and count of non-null discount rates.
+
+    The cell keys come from the product and promotion dimensions, so there
+    are at most a few dozen cells however many lines there are, and Spark
+    reduces them map-side before the only (tiny) shuffle. Questions about
+    categories, promotion types and promotion use roll these cells up, so one
+    scan of the lines serves all of them.
+    """
+    return (lines.groupBy("category", "promo_type", "promo_used")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"),
+                 F.sum("gross_profit").alias("gross_profit"), F.sum("quantity").alias("units"),
+                 F.sum("discount_rate").alias("discount_rate_sum"),
+                 F.count("discount_rate").alias("discount_rates")))
+
+
+def _line_economics(cells: DataFrame, key: str) -> DataFrame:
+    """Lines, revenue, gross profit, mean discount rate and margin per
+    non-null ``key``, rolled up from line cells."""
+    return (cells.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.sum("lines").cast("bigint").alias("lines"), dec(F.sum("revenue")).alias("revenue"),
+                 dec(F.sum("gross_profit")).alias("gross_profit"),
+                 safe_ratio(F.sum("discount_rate_sum"), F.sum("discount_rates")).alias("mean_discount_rate"))
             .withColumn("margin", safe_ratio("gross_profit", "revenue")))
 
 
-def promo_usage_summary(lines: DataFrame) -> DataFrame:
-    """Line economics for promoted versus unpromoted lines."""
-    return _line_economics(lines.groupBy("promo_used"))
+def promo_usage_summary(cells: DataFrame) -> DataFrame:
+    """Line economics for promoted versus unpromoted lines (from line cells)."""
+    return _line_economics(cells, "promo_used")
 
 
-def promo_type_economics(lines: DataFrame) -> DataFrame:
-    """Line economics by promotion type, promoted lines with a known promotion."""
-    return _line_economics(lines.where(F.col("promo_type").isNotNull()).groupBy("promo_type"))
+def promo_type_economics(cells: DataFrame) -> DataFrame:
+    """Line economics by promotion type, promoted lines with a known
+    promotion (from line cells)."""
+    return _line_economics(cells, "promo_type")
 
 
 def promo_channel_ranking(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -180,9 +202,10 @@ def promo_channel_ranking(lines: DataFrame, k: int = 5) -> DataFrame:
             .select("rank", "promo_channel", "lines", "revenue", "gross_profit", "margin"))
 
 
-def promo_profit_drag(lines: DataFrame, promo_type: str = "fixed") -> DataFrame:
-    """Absolute whole-history gross profit of lines under one promotion type."""
-    return (lines.where(F.col("promo_type") == F.lit(promo_type))
+def promo_profit_drag(cells: DataFrame, promo_type: str = "fixed") -> DataFrame:
+    """Absolute whole-history gross profit of lines under one promotion type
+    (from line cells); null when no line has that type."""
+    return (cells.where(F.col("promo_type") == F.lit(promo_type))
             .agg(dec(F.sum("gross_profit")).alias("signed_gp"))
             .select(F.lit(promo_type).alias("promo_type"), "signed_gp",
                     dec(F.abs("signed_gp")).alias("value")))
@@ -339,12 +362,12 @@ def inventory_health(inventory: DataFrame) -> DataFrame:
                  F.avg(as_double("fill_rate")).alias("mean_fill_rate")))
 
 
-def category_portfolio(lines: DataFrame, returns: DataFrame, inventory: DataFrame) -> DataFrame:
+def category_portfolio(cells: DataFrame, returns: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per category: revenue, profit, lines, revenue share, margin, return
-    rate and stock health."""
-    per_cat = (lines.where(F.col("category").isNotNull()).groupBy("category")
+    rate and stock health. Line measures are rolled up from line cells."""
+    per_cat = (cells.where(F.col("category").isNotNull()).groupBy("category")
                .agg(dec(F.sum("revenue")).alias("revenue"), dec(F.sum("gross_profit")).alias("gross_profit"),
-                    F.count(F.lit(1)).alias("lines")))
+                    F.sum("lines").cast("bigint").alias("lines")))
     rets = (returns.where(F.col("category").isNotNull()).groupBy("category")
             .agg(F.count(F.lit(1)).alias("return_rows")))
     share = safe_ratio("revenue", F.sum("revenue").over(Window.partitionBy()))
@@ -521,11 +544,11 @@ def revenue_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_usage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promo_usage_summary(promo_lines(load_tables(spark, data_dir)))
+    return promo_usage_summary(line_cells(promo_lines(load_tables(spark, data_dir))))
 
 
 def promo_type_economics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promo_type_economics(promo_lines(load_tables(spark, data_dir)))
+    return promo_type_economics(line_cells(promo_lines(load_tables(spark, data_dir))))
 
 
 def promo_channel_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,7 +556,7 @@ def promo_channel_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_profit_drag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promo_profit_drag(promo_lines(load_tables(spark, data_dir)))
+    return promo_profit_drag(line_cells(promo_lines(load_tables(spark, data_dir))))
 
 
 def cancel_rate_by_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,7 +612,7 @@ def inventory_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_portfolio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return category_portfolio(product_lines(t), _returns(t), t["inventory"])
+    return category_portfolio(line_cells(promo_lines(t)), _returns(t), t["inventory"])
 
 
 def new_vs_repeat_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -624,7 +647,7 @@ def margin_waterfall_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opportunity_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return opportunity_ranking(revenue_at_risk(_order_mart(t)), promo_profit_drag(promo_lines(t)),
+    return opportunity_ranking(revenue_at_risk(_order_mart(t)), promo_profit_drag(line_cells(promo_lines(t))),
                                refund_savings(_returns(t)))
 
 

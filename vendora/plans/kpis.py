@@ -3,7 +3,9 @@
 All marts are built once as DataFrames and every metric is a one-row
 aggregate over them; the row is the cross join of those one-row frames, so
 the whole summary is a single Spark plan in which identical scans and
-shuffles of the shared marts are reused.
+shuffles of the shared marts are reused. Line-level metrics (promotion
+types, category shares, promotion penetration) roll up one small frame of
+line cells, so the largest table is read for them once.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendora.functions.columns import pct
 from vendora.plans import commerce as c
 from vendora.plans.marts import daily_funnel, daily_series, order_facts, return_facts
-from vendora.plans.questions import promo_penetration
 from vendora.sources.tables import load_tables
 from vendora.sources.writers import write_json_row
 
@@ -54,17 +56,16 @@ def kpi_summary(tables) -> DataFrame:
     orders = order_facts(tables["shop_orders"], tables["order_items"], tables["products"],
                          tables["order_returns"])
     returns = return_facts(tables["order_returns"], tables["products"])
-    plines = c.promo_lines(tables)
-    lines = c.product_lines(tables)
+    cells = c.line_cells(c.promo_lines(tables))
 
     shift = c.regime_shift(daily).select(
         F.col("pre_avg_revenue").alias("pre_2019_avg_daily_revenue"),
         F.col("post_avg_revenue").alias("post_2019_avg_daily_revenue"),
         F.col("drop_pct").alias("revenue_drop_pct_after_2018"))
     corr = c.revenue_correlations(funnel)
-    types = c.promo_type_economics(plines)
+    types = c.promo_type_economics(cells)
     cancel = c.cancel_rate_by_payment(orders)
-    portfolio = c.category_portfolio(lines, returns, tables["inventory"])
+    portfolio = c.category_portfolio(cells, returns, tables["inventory"])
     refunds = c.refund_share(returns)
     peaks = c.peak_and_trough(c.monthly_profile(daily), c.weekday_profile(daily))
     basket = c.basket_metrics(tables["order_items"])
@@ -99,7 +100,9 @@ def kpi_summary(tables) -> DataFrame:
             "peak_month": ("peak_month", F.col("label").try_cast("int")),
             "trough_month": ("trough_month", F.col("label").try_cast("int"))}),
         basket.select(F.col("aov").alias("aov_vnd"), "units_per_order"),
-        promo_penetration(tables["order_items"]).select("promo_penetration_pct"),
+        cells.agg(pct(F.coalesce(F.sum(F.when(F.col("promo_used"), F.col("lines"))), F.lit(0)),
+                      F.sum("lines"))
+                  .alias("promo_penetration_pct")),
         c.repeat_purchase_rate(tables["shop_orders"]).select("repeat_purchase_rate_pct"),
         outcome.select("return_rate_order_pct", "cancel_rate_pct"),
         _values(extremes, "measure", {
