@@ -84,7 +84,7 @@ def profile_backtest_metrics_job(spark: SparkSession, data_dir: str) -> DataFram
     return with_mean_fold(forecast_metrics(preds, ["target", "fold"]), ["target"])
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same questions as DuckDB SQL, for tests --------------------------
 
 _FOLDS = """days AS (
   SELECT date, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS position, count(*) OVER () AS n

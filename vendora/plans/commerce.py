@@ -651,7 +651,7 @@ def opportunity_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                refund_savings(_returns(t)))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same questions as DuckDB SQL, for tests --------------------------
 
 ANNUAL_DAILY_AVERAGE_SQL = with_ctes(DAILY, body="""
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS days,

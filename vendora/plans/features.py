@@ -208,7 +208,7 @@ def leakage_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage_probe(_train(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same questions as DuckDB SQL, for tests --------------------------
 
 _DATES = "dates AS (SELECT DISTINCT date FROM daily_revenue)"
 _TRAIN = """train AS (

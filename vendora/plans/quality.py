@@ -398,7 +398,7 @@ def write_quality_audit(spark: SparkSession, data_dir: str, out_path: str) -> Da
     return spark.read.parquet(out_path)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same questions as DuckDB SQL, for tests --------------------------
 
 def _sql_union(parts):
     return "\nUNION ALL\n".join(parts)

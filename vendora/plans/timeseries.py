@@ -228,7 +228,7 @@ def write_category_forecast(spark: SparkSession, data_dir: str, out_path: str) -
     write_partitioned_csv(category_baseline_forecast_job(spark, data_dir), out_path, ["category"])
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same questions as DuckDB SQL, for tests --------------------------
 
 LONG = """series AS (
   SELECT 'revenue' AS target, date, revenue AS y FROM daily
