@@ -224,10 +224,20 @@ def foreign_key_audit(tables) -> DataFrame:
     spark = tables[FOREIGN_KEYS[0][0]].sparkSession
     frames = []
     for (parent, pcol), relations in FOREIGN_KEYS_BY_PARENT.items():
-        kids = []
+        by_child: dict[str, list[tuple[int, str, bool]]] = {}
         for i, (child, ccol, optional) in relations.items():
-            k = tables[child].select(F.lit(i).alias("relation"), F.col(ccol).alias("k"))
-            kids.append(k.where(F.col("k").isNotNull()) if optional else k)
+            by_child.setdefault(child, []).append((i, ccol, optional))
+        kids = []
+        for child, cols in by_child.items():
+            # A child with several columns pointing at one parent (an order
+            # line's two promotion columns) is read once and unpivoted.
+            pairs = F.array(*[F.struct(F.lit(i).alias("relation"), F.col(ccol).alias("k"),
+                                       F.lit(optional).alias("optional"))
+                              for i, ccol, optional in cols])
+            k = (tables[child].select(F.inline(pairs))
+                 .where(~F.col("optional") | F.col("k").isNotNull())
+                 .select("relation", "k"))
+            kids.append(k)
         parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
         missing = (_union(kids).join(parents, "k", "left_anti")
                    .groupBy("relation").agg(F.count(F.lit(1)).alias("unmatched")))
