@@ -120,6 +120,12 @@ FOREIGN_KEYS_BY_PARENT: dict[tuple[str, str], dict[int, tuple[str, str, bool]]]
 for _i, (_child, _ccol, _parent, _pcol, _optional) in enumerate(FOREIGN_KEYS):
     FOREIGN_KEYS_BY_PARENT.setdefault((_parent, _pcol), {})[_i] = (_child, _ccol, _optional)
 
+# Parents of fixed size (the shop's dimension tables: 420 zip codes, 640
+# products, 52 promotions at every scale). Their key sets are joined to a
+# child in the same pass as the child's row rules, so the child is read once
+# for both; larger parents are anti-joined once per parent.
+DIMENSION_PARENTS = ("zip_areas", "products", "promotions")
+
 # Date used for coverage: table -> (first-date column, last-date column).
 COVERAGE_DATES = {
     "shop_orders": ("order_date", "order_date"),
@@ -212,32 +218,69 @@ def composite_key_audit(tables) -> DataFrame:
                    for t, ks in COMPOSITE_KEYS.items()])
 
 
-def foreign_key_audit(tables) -> DataFrame:
-    """Child rows whose value matches no parent value. A null child value is
-    an orphan, except in optional relations.
+def _dimension_relations(child: str) -> list[tuple[str, str, str, bool]]:
+    """(child column, parent, parent column, optional) of each reference from
+    ``child`` to a dimension parent."""
+    return [(ccol, parent, pcol, optional) for c, ccol, parent, pcol, optional in FOREIGN_KEYS
+            if c == child and parent in DIMENSION_PARENTS]
+
+
+def _table_pass(tables, table: str, rules: list[tuple[str, str, str]],
+                dimension_keys: bool) -> DataFrame:
+    """Evaluate every row rule of ``table`` (``(audit, check, predicate)``)
+    and, with ``dimension_keys``, count its orphans against each dimension
+    parent, all in one aggregate over one read of the table.
+
+    Each dimension parent's distinct keys are left-joined with a marker
+    column (one match at most, so rows never multiply); a row is an orphan
+    when the marker is missing and its key is not null, or the reference is
+    required. Spark broadcasts the key sets after measuring them. Returns
+    (audit, table_name, check_name, parent_table, violations).
+    """
+    df = tables[table]
+    checks = [(audit, check, None, F.expr(pred)) for audit, check, pred in rules]
+    if dimension_keys:
+        for j, (ccol, parent, pcol, optional) in enumerate(_dimension_relations(table)):
+            key, hit = f"_key{j}", f"_hit{j}"
+            keys = (tables[parent].select(F.col(pcol).alias(key)).where(F.col(key).isNotNull())
+                    .distinct().withColumn(hit, F.lit(True)))
+            df = df.join(keys, F.col(ccol) == F.col(key), "left")
+            orphan = F.col(hit).isNull() & (F.col(ccol).isNotNull() if optional else F.lit(True))
+            checks.append(("foreign_key_audit", ccol, parent, orphan))
+    counts = [F.count_if(pred).alias(f"r{i}") for i, (_, _, _, pred) in enumerate(checks)]
+    packed = F.array(*[F.struct(F.lit(audit).alias("audit"), F.lit(check).alias("check_name"),
+                                F.lit(parent).cast("string").alias("parent_table"),
+                                F.col(f"r{i}").cast("bigint").alias("violations"))
+                       for i, (audit, check, parent, _) in enumerate(checks)])
+    return (df.agg(*counts).select(F.inline(packed))
+            .select("audit", F.lit(table).alias("table_name"), "check_name", "parent_table", "violations"))
+
+
+def _large_parent_orphans(tables) -> DataFrame:
+    """Orphans against parents that grow with the data (orders, customers).
 
     The keys of every child of one parent are tagged, unioned and anti-joined
     to that parent once, so each parent is read and shuffled once however
-    many children point at it. Null keys never match, so they count as
+    many children point at it; a child with several references to one parent
+    is read once and unpivoted. Null keys never match, so they count as
     orphans; adaptive execution splits their partition if it is large.
     """
     spark = tables[FOREIGN_KEYS[0][0]].sparkSession
     frames = []
     for (parent, pcol), relations in FOREIGN_KEYS_BY_PARENT.items():
+        if parent in DIMENSION_PARENTS:
+            continue
         by_child: dict[str, list[tuple[int, str, bool]]] = {}
         for i, (child, ccol, optional) in relations.items():
             by_child.setdefault(child, []).append((i, ccol, optional))
         kids = []
         for child, cols in by_child.items():
-            # A child with several columns pointing at one parent (an order
-            # line's two promotion columns) is read once and unpivoted.
             pairs = F.array(*[F.struct(F.lit(i).alias("relation"), F.col(ccol).alias("k"),
                                        F.lit(optional).alias("optional"))
                               for i, ccol, optional in cols])
-            k = (tables[child].select(F.inline(pairs))
-                 .where(~F.col("optional") | F.col("k").isNotNull())
-                 .select("relation", "k"))
-            kids.append(k)
+            kids.append(tables[child].select(F.inline(pairs))
+                        .where(~F.col("optional") | F.col("k").isNotNull())
+                        .select("relation", "k"))
         parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
         missing = (_union(kids).join(parents, "k", "left_anti")
                    .groupBy("relation").agg(F.count(F.lit(1)).alias("unmatched")))
@@ -250,6 +293,22 @@ def foreign_key_audit(tables) -> DataFrame:
     return _union(frames)
 
 
+def _dimension_children() -> list[str]:
+    return list(dict.fromkeys(c for c, _, p, _, _ in FOREIGN_KEYS if p in DIMENSION_PARENTS))
+
+
+def foreign_key_audit(tables) -> DataFrame:
+    """Child rows whose value matches no parent value. A null child value is
+    an orphan, except in optional relations. Dimension parents are checked
+    with one joined pass per child table, larger parents with one anti-join
+    per parent."""
+    dims = [_table_pass(tables, child, [], dimension_keys=True)
+            .select(F.col("table_name").alias("child_table"), F.col("check_name").alias("child_column"),
+                    "parent_table", F.col("violations").alias("orphans"))
+            for child in _dimension_children()]
+    return _union([*dims, _large_parent_orphans(tables)])
+
+
 def date_coverage(tables) -> DataFrame:
     """First and last non-null date of each dated table."""
     return _union([
@@ -332,10 +391,9 @@ def status_audit(tables) -> DataFrame:
     return ships.unionByName(rets)
 
 
-def row_rule_audit(tables) -> DataFrame:
-    """The null, sign, domain and cross-field audits as rows of (audit,
-    table_name, check_name, violations), with every rule of a table in one
-    aggregate: one scan per table for all four audits."""
+def _row_rules() -> dict[str, list[tuple[str, str, str]]]:
+    """The null, sign, domain and cross-field rules grouped by table as
+    (audit, check, predicate)."""
     families = (("null_audit", {t: {c: f"`{c}` IS NULL" for c in cols} for t, cols in REQUIRED_COLUMNS.items()}),
                 ("sign_audit", {t: {r: r for r in rules} for t, rules in SIGN_RULES.items()}),
                 ("domain_audit", DOMAIN_RULES),
@@ -344,29 +402,36 @@ def row_rule_audit(tables) -> DataFrame:
     for audit, rules_by_table in families:
         for t, rules in rules_by_table.items():
             per_table.setdefault(t, []).extend((audit, name, pred) for name, pred in rules.items())
-    frames = []
-    for t, rules in per_table.items():
-        counts = [F.count_if(F.expr(pred)).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)]
-        packed = F.array(*[F.struct(F.lit(audit).alias("audit"), F.lit(name).alias("check_name"),
-                                    F.col(f"r{i}").cast("bigint").alias("violations"))
-                           for i, (audit, name, _) in enumerate(rules)])
-        frames.append(tables[t].agg(*counts).select(F.inline(packed))
-                      .select("audit", F.lit(t).alias("table_name"), "check_name", "violations"))
-    return _union(frames)
+    return per_table
+
+
+def row_rule_audit(tables) -> DataFrame:
+    """The null, sign, domain and cross-field audits as rows of (audit,
+    table_name, check_name, violations), with every rule of a table in one
+    aggregate: one scan per table for all four audits."""
+    return _union([_table_pass(tables, t, rules, dimension_keys=False).drop("parent_table")
+                   for t, rules in _row_rules().items()])
 
 
 def quality_audit(tables) -> DataFrame:
-    """Every audit as rows of (audit, table_name, check_name, violations)."""
+    """Every audit as rows of (audit, table_name, check_name, violations).
+
+    Each table's row rules and its references to dimension parents share one
+    read of the table; key, large-parent, event, promotion-window and status
+    audits add one pass each."""
     def shape(df, audit, table, check, count):
         return df.select(F.lit(audit).alias("audit"), F.col(table).alias("table_name"),
                          F.col(check).cast("string").alias("check_name"),
                          F.col(count).cast("bigint").alias("violations"))
+    rules = _row_rules()
+    tables_to_pass = list(dict.fromkeys([*rules, *_dimension_children()]))
     return _union([
-        row_rule_audit(tables),
+        *[_table_pass(tables, t, rules.get(t, []), dimension_keys=True).drop("parent_table")
+          for t in tables_to_pass],
         shape(primary_key_audit(tables), "primary_key_audit", "table_name", "key_column", "duplicates"),
         shape(composite_key_audit(tables), "composite_key_audit", "table_name", "key_columns",
               "duplicates"),
-        shape(foreign_key_audit(tables), "foreign_key_audit", "child_table", "child_column", "orphans"),
+        shape(_large_parent_orphans(tables), "foreign_key_audit", "child_table", "child_column", "orphans"),
         shape(event_order_audit(tables), "event_order_audit", "table_name", "check_name", "violations"),
         shape(promo_window_audit(tables).withColumn("table_name", F.lit("order_items")),
               "promo_window_audit", "table_name", "promo_column", "violations"),
