@@ -8,9 +8,12 @@ table is scanned once per audit. Comparisons follow SQL logic: a rule on a
 null value is not true and does not count.
 
 Scale notes. Row rules are one partial aggregate per table (no shuffle but
-the final one-row merge). Key audits use exact distinct counts, which shuffle
-on the key. Foreign keys are anti-joins: dimension parents are broadcast when
-small, large parents (orders) shuffle both sides on the key.
+the final one-row merge). References to the fixed-size dimension tables are
+checked in that same pass, by left-joining each dimension's distinct keys
+(Spark broadcasts them after measuring them), so a child table is read once
+for its rules and those references. Key audits use exact distinct counts,
+which shuffle on the key. References to large parents (orders, customers)
+are anti-joins, one per parent, shuffling both sides on the key.
 """
 
 from __future__ import annotations
