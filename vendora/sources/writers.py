@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame
@@ -19,16 +18,14 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
 
 
 def write_json_row(df: DataFrame, path: str) -> None:
-    """Write a one-row metric frame as a single JSON object (nulls kept).
-
-    The frame has one row by construction, so bringing it to the driver is
-    bounded.
-    """
-    rows = df.limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one metric row, got {len(rows)}")
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(rows[0].asDict(), fh, ensure_ascii=False, indent=2, default=str)
+    """Write a one-row metric frame as a single UTF-8 JSON object (nulls
+    kept) in the folder ``path``, with Spark's writer so the path may be on
+    any storage the cluster shares. The frame has one row by construction;
+    the written object is read back and counted to make sure."""
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    written = df.sparkSession.read.schema(df.schema).json(path).count()
+    if written != 1:
+        raise ValueError(f"expected one metric row, got {written}")
 
 
 def write_forecast_csv(forecast: DataFrame, path: str, columns=("date", "revenue", "cogs"),
