@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.operators.relational import date_spine
@@ -379,6 +379,39 @@ def event_order_audit(tables) -> DataFrame:
     return _union([ship_checks, ret_order, ret_ship])
 
 
+def _count_checks(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """(audit, table_name, check_name, violations) for each (audit, check,
+    predicate), all counted in one aggregate over ``df``."""
+    counts = [F.count_if(pred).alias(f"c{i}") for i, (_, _, pred) in enumerate(checks)]
+    packed = F.array(*[F.struct(F.lit(audit).alias("audit"), F.lit(check).alias("check_name"),
+                                F.col(f"c{i}").cast("bigint").alias("violations"))
+                       for i, (audit, check, _) in enumerate(checks)])
+    return (df.agg(*counts).select(F.inline(packed))
+            .select("audit", F.lit(table).alias("table_name"), "check_name", "violations"))
+
+
+def _order_event_checks(tables) -> DataFrame:
+    """The event-order and status audits together: each join of shipments or
+    returns to their orders is aggregated once for both audits."""
+    ship_orders, ret_orders = _order_events(tables)
+    status = F.col("order_status")
+    ships = tables["shipments"].select("order_id", "delivery_date")
+    rets = tables["order_returns"].select("order_id", "return_date")
+    forbids = "order status forbids it"
+    return _union([
+        _count_checks(ship_orders, "shipments", [
+            ("event_order_audit", "ship_date < order_date", F.col("ship_date") < F.col("order_date")),
+            ("event_order_audit", "delivery_date < order_date", F.col("delivery_date") < F.col("order_date")),
+            ("status_audit", forbids, ~status.isin(*SHIPMENT_STATUSES))]),
+        _count_checks(ret_orders, "order_returns", [
+            ("event_order_audit", "return_date < order_date", F.col("return_date") < F.col("order_date")),
+            ("status_audit", forbids, status != F.lit("returned"))]),
+        _count_checks(rets.join(ships, "order_id"), "order_returns", [
+            ("event_order_audit", "return_date < delivery_date",
+             F.col("return_date") < F.col("delivery_date"))]),
+    ])
+
+
 def promo_window_audit(tables) -> DataFrame:
     """Order lines that used a promotion outside its inclusive date window,
     for promo_id and for promo_id_2; repeated rows count each time.
@@ -439,8 +472,9 @@ def quality_audit(tables) -> DataFrame:
     """Every audit as rows of (audit, table_name, check_name, violations).
 
     Each table's row rules, its key audit and its references to dimension
-    parents share one read of the table; large-parent, event,
-    promotion-window and status audits add one pass each."""
+    parents share one read of the table; the event-order and status audits
+    share one join of shipments and of returns to their orders; large-parent
+    and promotion-window audits add one pass each."""
     def shape(df, audit, table, check, count):
         return df.select(F.lit(audit).alias("audit"), F.col(table).alias("table_name"),
                          F.col(check).cast("string").alias("check_name"),
@@ -451,11 +485,9 @@ def quality_audit(tables) -> DataFrame:
         *[_table_pass(tables, t, rules.get(t, []), dimension_keys=True, key_audit=True).drop("parent_table")
           for t in tables_to_pass],
         shape(_large_parent_orphans(tables), "foreign_key_audit", "child_table", "child_column", "orphans"),
-        shape(event_order_audit(tables), "event_order_audit", "table_name", "check_name", "violations"),
+        _order_event_checks(tables),
         shape(promo_window_audit(tables).withColumn("table_name", F.lit("order_items")),
               "promo_window_audit", "table_name", "promo_column", "violations"),
-        shape(status_audit(tables).withColumn("check_name", F.lit("order status forbids it")),
-              "status_audit", "table_name", "check_name", "violations"),
     ])
 
 
