@@ -16,7 +16,7 @@ number of groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendora.functions.columns import as_double, clean_text, dec, flag, is_value, pair_count, pct, pearson, safe_ratio
@@ -213,27 +213,49 @@ def promo_profit_drag(cells: DataFrame, promo_type: str = "fixed") -> DataFrame:
 
 # --- orders, payments and channels ----------------------------------------
 
-def cancel_rate_by_payment(orders: DataFrame) -> DataFrame:
-    """Orders and cancellation percentage per payment method (order mart)."""
-    return (orders.where(F.col("payment_method").isNotNull()).groupBy("payment_method")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 (F.lit(100.0) * F.avg(F.col("cancelled").cast("double"))).alias("cancel_pct")))
+def order_cells(orders: DataFrame) -> DataFrame:
+    """The order mart reduced to additive measures per (payment method, order
+    source, cancelled) cell: orders and summed order revenue.
+
+    The keys are short categorical domains, so there are a few dozen cells
+    however many orders there are and Spark reduces them map-side. The
+    cancellation, channel and revenue-at-risk questions roll these cells up,
+    so one read of the order mart serves all of them.
+    """
+    return (orders.groupBy("payment_method", "order_source", "cancelled")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").alias("revenue")))
+
+
+def _cancelled_orders() -> Column:
+    return F.sum(F.when(F.col("cancelled"), F.col("orders")).otherwise(0))
 
 
-def revenue_at_risk(orders: DataFrame, method: str = "cod", benchmark: str = "credit_card") -> DataFrame:
+def cancel_rate_by_payment(cells: DataFrame) -> DataFrame:
+    """Orders and cancellation percentage per payment method (order cells)."""
+    return (cells.where(F.col("payment_method").isNotNull()).groupBy("payment_method")
+            .agg(F.sum("orders").cast("bigint").alias("orders"), _cancelled_orders().alias("cancelled"))
+            .select("payment_method", "orders", pct("cancelled", "orders").alias("cancel_pct")))
+
+
+def revenue_at_risk(cells: DataFrame, method: str = "cod", benchmark: str = "credit_card") -> DataFrame:
     """Revenue lost to ``method``'s cancellation rate in excess of
-    ``benchmark``'s: gap x method orders x mean revenue of its cancelled orders."""
+    ``benchmark``'s: gap x method orders x mean revenue of its cancelled
+    orders (order cells)."""
     m = is_value("payment_method", method)
     b = is_value("payment_method", benchmark)
     c = F.col("cancelled")
-    agg = orders.agg(F.count_if(m).alias("m_orders"), F.count_if(m & c).alias("m_cancel"),
-                     F.count_if(b).alias("b_orders"), F.count_if(b & c).alias("b_cancel"),
-                     F.avg(F.when(m & c, as_double("order_revenue"))).alias("mcr"))
+    n = F.col("orders")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+    agg = cells.agg(total(m).alias("m_orders"), total(m & c).alias("m_cancel"),
+                    total(b).alias("b_orders"), total(b & c).alias("b_cancel"),
+                    safe_ratio(F.sum(F.when(m & c, F.col("revenue"))), F.sum(F.when(m & c, n))).alias("mcr"))
     rate_m = F.coalesce(safe_ratio("m_cancel", "m_orders"), F.lit(0.0))
     rate_b = F.coalesce(safe_ratio("b_cancel", "b_orders"), F.lit(0.0))
     return (agg.select(rate_m.alias("method_cancel_rate"), rate_b.alias("benchmark_cancel_rate"),
                        F.greatest(rate_m - rate_b, F.lit(0.0)).alias("rate_gap"),
-                       F.col("m_orders").alias("method_orders"),
+                       F.col("m_orders").cast("bigint").alias("method_orders"),
                        F.coalesce("mcr", F.lit(0.0)).alias("mean_cancelled_revenue"))
             .withColumn("value", F.col("rate_gap") * F.col("method_orders") * F.col("mean_cancelled_revenue")))
 
@@ -261,13 +283,15 @@ def channel_device_quality(shop_orders: DataFrame, payments: DataFrame, min_orde
                     F.concat("order_source", F.lit(" / "), "device_type").alias("label")))
 
 
-def channel_quality(orders: DataFrame, min_orders: int = 2000) -> DataFrame:
+def channel_quality(cells: DataFrame, min_orders: int = 2000) -> DataFrame:
     """Orders, mean order revenue and cancellation per order source with at
-    least ``min_orders`` orders (order mart)."""
-    return (orders.where(F.col("order_source").isNotNull()).groupBy("order_source")
-            .agg(F.count(F.lit(1)).alias("orders"), F.avg(as_double("order_revenue")).alias("aov"),
-                 (F.lit(100.0) * F.avg(F.col("cancelled").cast("double"))).alias("cancel_pct"))
-            .where(F.col("orders") >= min_orders))
+    least ``min_orders`` orders (order cells)."""
+    return (cells.where(F.col("order_source").isNotNull()).groupBy("order_source")
+            .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").alias("revenue"),
+                 _cancelled_orders().alias("cancelled"))
+            .where(F.col("orders") >= min_orders)
+            .select("order_source", "orders", safe_ratio("revenue", "orders").alias("aov"),
+                    pct("cancelled", "orders").alias("cancel_pct")))
 
 
 def channel_extremes(quality: DataFrame) -> DataFrame:
@@ -560,11 +584,11 @@ def promo_profit_drag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancel_rate_by_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cancel_rate_by_payment(_order_mart(load_tables(spark, data_dir)))
+    return cancel_rate_by_payment(order_cells(_order_mart(load_tables(spark, data_dir))))
 
 
 def revenue_at_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_at_risk(_order_mart(load_tables(spark, data_dir)))
+    return revenue_at_risk(order_cells(_order_mart(load_tables(spark, data_dir))))
 
 
 def channel_device_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,11 +597,11 @@ def channel_device_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_quality(_order_mart(load_tables(spark, data_dir)))
+    return channel_quality(order_cells(_order_mart(load_tables(spark, data_dir))))
 
 
 def channel_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_extremes(channel_quality(_order_mart(load_tables(spark, data_dir))))
+    return channel_extremes(channel_quality(order_cells(_order_mart(load_tables(spark, data_dir)))))
 
 
 def basket_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -647,7 +671,7 @@ def margin_waterfall_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opportunity_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return opportunity_ranking(revenue_at_risk(_order_mart(t)), promo_profit_drag(line_cells(promo_lines(t))),
+    return opportunity_ranking(revenue_at_risk(order_cells(_order_mart(t))), promo_profit_drag(line_cells(promo_lines(t))),
                                refund_savings(_returns(t)))
 
 

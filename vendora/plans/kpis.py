@@ -5,7 +5,8 @@ aggregate over them; the row is the cross join of those one-row frames, so
 the whole summary is a single Spark plan in which identical scans and
 shuffles of the shared marts are reused. Line-level metrics (promotion
 types, category shares, promotion penetration) roll up one small frame of
-line cells, so the largest table is read for them once.
+line cells and order-level ones (cancellation by payment method, revenue at
+risk, channel quality) one small frame of order cells, so each is read once.
 """
 
 from __future__ import annotations
@@ -64,13 +65,14 @@ def kpi_summary(tables) -> DataFrame:
         F.col("drop_pct").alias("revenue_drop_pct_after_2018"))
     corr = c.revenue_correlations(funnel)
     types = c.promo_type_economics(cells)
-    cancel = c.cancel_rate_by_payment(orders)
+    ocells = c.order_cells(orders)
+    cancel = c.cancel_rate_by_payment(ocells)
     portfolio = c.category_portfolio(cells, returns, tables["inventory"])
     refunds = c.refund_share(returns)
     peaks = c.peak_and_trough(c.monthly_profile(daily), c.weekday_profile(daily))
     basket = c.basket_metrics(tables["order_items"])
     outcome = c.order_outcome_rates(tables["shop_orders"], tables["order_returns"])
-    extremes = c.channel_extremes(c.channel_quality(orders))
+    extremes = c.channel_extremes(c.channel_quality(ocells))
     hundred = F.lit(100.0)
 
     parts = [
@@ -92,7 +94,7 @@ def kpi_summary(tables) -> DataFrame:
             "streetwear_days_of_supply": ("Streetwear", F.col("mean_days_of_supply"))}),
         _values(refunds, "category", {
             "streetwear_refund_share_pct": ("Streetwear", F.col("refund_share_pct"))}),
-        c.revenue_at_risk(orders).select(F.col("value").alias("cod_revenue_at_risk_vnd")),
+        c.revenue_at_risk(ocells).select(F.col("value").alias("cod_revenue_at_risk_vnd")),
         c.refund_savings(returns).select(F.col("value").alias("streetwear_wrong_size_10pct_savings_vnd")),
         _values(peaks, "measure", {
             "weekday_best": ("weekday_best", F.col("label")),
