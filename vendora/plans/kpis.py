@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vendora.functions.columns import pct
 from vendora.plans import commerce as c
 from vendora.plans.marts import daily_funnel, daily_series, order_facts, return_facts
+from vendora.session import cut_lineage
 from vendora.sources.tables import load_tables
 from vendora.sources.writers import write_json_row
 
@@ -57,7 +58,10 @@ def kpi_summary(tables) -> DataFrame:
     orders = order_facts(tables["shop_orders"], tables["order_items"], tables["products"],
                          tables["order_returns"])
     returns = return_facts(tables["order_returns"], tables["products"])
-    cells = c.line_cells(c.promo_lines(tables))
+    # The two cell frames feed several metrics each; Spark would prune them
+    # differently per metric and read the lines again for each, so they are
+    # checkpointed once (a few dozen rows each) in the checkpoint folder.
+    cells = cut_lineage(c.line_cells(c.promo_lines(tables)))
 
     shift = c.regime_shift(daily).select(
         F.col("pre_avg_revenue").alias("pre_2019_avg_daily_revenue"),
@@ -65,7 +69,7 @@ def kpi_summary(tables) -> DataFrame:
         F.col("drop_pct").alias("revenue_drop_pct_after_2018"))
     corr = c.revenue_correlations(funnel)
     types = c.promo_type_economics(cells)
-    ocells = c.order_cells(orders)
+    ocells = cut_lineage(c.order_cells(orders))
     cancel = c.cancel_rate_by_payment(ocells)
     portfolio = c.category_portfolio(cells, returns, tables["inventory"])
     refunds = c.refund_share(returns)
