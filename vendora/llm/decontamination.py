@@ -22,13 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm.hashing import BYTE_VALUES, prefix_sums, span_hashes
+from vendora.llm.hashing import term_hashes
 from vendora.llm.shared import read_corpus, store, text_blocks
 
-#: Bytes that belong to words: digits, letters and everything beyond ASCII.
-WORD_BYTES = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b > 127 for b in range(256)])
-#: Byte values for hashing, with A-Z equal to a-z.
-FOLDED = BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 WINDOW = 10
 #: Places by which a word may be off in a proximity match.
 SLACK = 2
@@ -44,16 +40,6 @@ MATCH_SCHEMA = ("shard string, slot int, runs array<struct<start: int, end: int>
                 "items array<string>, near array<string>")
 
 
-def term_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of all texts in order, and the number of words of each text."""
-    data = np.frombuffer(b" ".join(t or b"" for t in texts) + b" ", np.uint8)
-    inside = WORD_BYTES[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    start, end = edges[::2], edges[1::2]
-    stops = np.cumsum([len(t or b"") + 1 for t in texts])
-    return span_hashes(prefix_sums(data, FOLDED), start, end), np.diff(np.searchsorted(start, stops), prepend=0)
-
-
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Store the positional index of all documents: one row per shard.
 

@@ -44,3 +44,27 @@ def prefix_sums(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarra
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of data[start:end] for each pair of offsets."""
     return mix((sums[end] - sums[start]) * _powers(len(sums))[1][start])
+
+
+#: Bytes that belong to words: digits, letters and everything beyond ASCII.
+WORD_BYTES = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b > 127 for b in range(256)])
+#: Byte values for hashing, with A-Z equal to a-z.
+FOLDED = BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
+
+
+def term_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of all texts in order, and the number of words of each text."""
+    terms, counts, _, _ = located_terms(texts)
+    return terms, counts
+
+
+def located_terms(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As `term_hashes`, with the first byte of every word and the byte after it, in its text."""
+    data = np.frombuffer(b" ".join(t or b"" for t in texts) + b" ", np.uint8)
+    inside = WORD_BYTES[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    start, end = edges[::2], edges[1::2]
+    stops = np.cumsum([len(t or b"") + 1 for t in texts])
+    counts = np.diff(np.searchsorted(start, stops), prepend=0)
+    begin = np.repeat(np.append(0, stops)[:-1], counts)
+    return span_hashes(prefix_sums(data, FOLDED), start, end), counts, start - begin, end - begin

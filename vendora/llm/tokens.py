@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -96,8 +96,12 @@ def _arrow(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
-def tokenize(docs: DataFrame, file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, ids) per row: little-endian 16- or 32-bit ids, as the vocabulary needs."""
+def tokenize(docs: DataFrame, file: str, end_id: int, key: str = "doc_id", text: str = "text",
+             order: Column | None = None) -> DataFrame:
+    """(key, place, ids) per row: little-endian 16- or 32-bit ids, as the vocabulary needs.
+
+    ``place`` holds the value of ``order``, by default the key.
+    """
     kind = _id_type(file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +110,13 @@ def tokenize(docs: DataFrame, file: str, end_id: int, key: str = "doc_id", text:
             ids, counts = encoder(file).encode(texts, end_id)
             ends = np.cumsum(counts)
             parts = [ids[e - n:e].astype(kind).tobytes() for e, n in zip(ends, counts)]
-            yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(parts, pa.binary())], ["key", "ids"])
+            yield pa.RecordBatch.from_arrays([block.column("key"), block.column("place"), pa.array(parts, pa.binary())],
+                                             ["key", "place", "ids"])
 
-    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return source.mapInArrow(run, "key long, ids binary")
+    number = F.col(key).cast("long")
+    place = (number if order is None else order).cast("double" if order is not None else "long")
+    source = docs.select(number.alias("key"), place.alias("place"), F.col(text).cast("string").alias("text"))
+    return source.mapInArrow(run, f"key long, place {source.schema['place'].dataType.simpleString()}, ids binary")
 
 
 def _id_type(file: str) -> str:
@@ -135,7 +142,7 @@ def count_ids(tokenized: DataFrame, kind: str) -> np.ndarray:
 
 
 def _compress(tokenized: DataFrame, kind: str, lengths: np.ndarray) -> DataFrame:
-    """(key, n, offsets, bits): each document's coded ids and its checkpoints."""
+    """(place, key, n, offsets, bits): each document's coded ids and its checkpoints."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths)
         for block in text_blocks(batches, "ids"):
@@ -144,11 +151,13 @@ def _compress(tokenized: DataFrame, kind: str, lengths: np.ndarray) -> DataFrame
             bits, first, at = code.encode(np.frombuffer(b"".join(parts), kind), counts)
             ends = np.cumsum(counts)
             checkpoints = [(at[e - n:e:STRETCH] - 8 * f).astype("<i8").tobytes() for e, n, f in zip(ends, counts, first)]
-            yield _arrow({"key": (block.column("key"), pa.int64()), "n": (counts, pa.int64()),
+            yield _arrow({"place": (block.column("place"), block.column("place").type),
+                          "key": (block.column("key"), pa.int64()), "n": (counts, pa.int64()),
                           "offsets": (checkpoints, pa.binary()),
                           "bits": ([bits[a:b] for a, b in zip(first, first[1:])], pa.binary())})
 
-    return tokenized.mapInArrow(run, "key long, n long, offsets binary, bits binary")
+    kind_of_place = tokenized.schema["place"].dataType.simpleString()
+    return tokenized.mapInArrow(run, f"place {kind_of_place}, key long, n long, offsets binary, bits binary")
 
 
 def _to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +176,7 @@ def _to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                        "bits": ([b"".join(bits for *_, bits in held)], pa.binary())})
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        for row in zip(*(c.to_pylist() for c in batch.columns[1:])):
             held.append(row)
             size += len(row[3])
             if size >= BLOCK_BYTES:
@@ -178,8 +187,9 @@ def _to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def write_tokens(docs: DataFrame, path: str, file: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
-    """Encode every text and write the folder ``path``, in ascending order of ``key``.
+def write_tokens(docs: DataFrame, path: str, file: str, end_id: int, key: str = "doc_id", text: str = "text",
+                 order: Column | None = None) -> None:
+    """Encode every text and write the folder ``path``, in ascending order of ``key`` or of the number ``order``.
 
     ``file`` is a vocabulary of the tokenizers library that drops white space;
     each document is closed by ``end_id``. Null texts are empty, null keys come
@@ -187,11 +197,11 @@ def write_tokens(docs: DataFrame, path: str, file: str, end_id: int, key: str =
     folder without blocks.
     """
     kind = _id_type(file)
-    tokenized = store(tokenize(docs, file, end_id, key, text), "token-ids")
+    tokenized = store(tokenize(docs, file, end_id, key, text, order), "token-ids")
     lengths = code_lengths(count_ids(tokenized, kind))
     codes = [(i, int(n)) for i, n in enumerate(lengths) if n]
     docs.sparkSession.createDataFrame(codes, "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
-    (_compress(tokenized, kind, lengths).repartitionByRange("key").sortWithinPartitions("key", "bits")
+    (_compress(tokenized, kind, lengths).repartitionByRange("place").sortWithinPartitions("place", "bits")
      .mapInArrow(_to_blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
 
 
@@ -227,10 +237,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(run, "key long, start long, n_tokens long, ids binary")
 
 
-def tokens_round_trip(docs: DataFrame, file: str, end_id: int = 2) -> DataFrame:
+def tokens_round_trip(docs: DataFrame, file: str, end_id: int = 2, order: Column | None = None) -> DataFrame:
     """Write the documents' tokens and report what the files hold for each document."""
     path = new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, path, file, end_id)
+    write_tokens(docs, path, file, end_id, order=order)
     return read_tokens(docs.sparkSession, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
