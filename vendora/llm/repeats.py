@@ -9,7 +9,8 @@ from their order. In every 100-byte string one short gram is the anchor, the
 one with the smallest hash, so equal strings have equal anchors. Strings with
 the same anchor in a row form a segment, about 35 bytes apart from the next:
 
-1. Segments are sorted by anchor gram and content. A segment that equals an
+1. Segments are sorted by anchor gram and content, after each task has set
+   aside those that repeat within its own texts. A segment that equals an
    earlier one is removed as a whole.
 2. Of the others only those matter whose anchor gram occurs in a different
    segment too. Their single 100-byte strings are sorted, and all but the
@@ -29,13 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import prefix_sums, span_hashes
-from vendora.llm.shared import BLOCK_BYTES, read_corpus, store, text_blocks
+from vendora.llm.shared import BLOCK_BYTES, read_corpus, release_shuffles, store, text_blocks
 
 LENGTH = 100
 GRAM = 32
 GRAMS = LENGTH - GRAM + 1
 #: A place packs a text's tag, the first string's start and the number of strings less one.
-COUNT_BITS, TAG_SHIFT = 7, 47
+COUNT_BITS, TAG_SHIFT = 16, 47
 POSITION_BITS = np.uint64(23)
 NO_KEY = -(1 << 63)
 
@@ -87,9 +88,36 @@ def _find_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             gram, content, start, strings = segments(np.frombuffer(b"".join(texts), np.uint8), ends)
             doc = np.searchsorted(ends, start, "right")
             start = start - np.append(0, ends)[doc] + np.array(offsets)[doc]
-            place = (np.array(tags, np.int64)[doc] << TAG_SHIFT) | (start << COUNT_BITS) | (strings - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram, content, np.array(keys, np.int64)[doc], place)],
-                                             ["gram", "content", "key", "place"])
+            key, tag = np.array(keys, np.int64)[doc], np.array(tags, np.int64)[doc] << TAG_SHIFT
+            again = _repeated_here(content, key, tag | start)
+            first, count = _joined(again, doc, start, strings)
+            once = np.ones(len(start), bool)
+            once[again] = False
+            place = tag | (start << COUNT_BITS)
+            # What is known to repeat needs no sorting; its content spreads it evenly.
+            columns = [(gram[once], content[first]), (content[once], content[first]), (key[once], key[first]),
+                       ((place + strings - 1)[once], place[first] + count - 1),
+                       (np.zeros(once.sum(), bool), np.ones(len(first), bool))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
+                                             ["gram", "content", "key", "place", "repeated"])
+
+
+def _joined(rows: np.ndarray, doc: np.ndarray, start: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first row, strings) of each run of segments that follow each other in a text; runs fit in a place."""
+    if not len(rows):
+        return rows, rows
+    one, two = rows[:-1], rows[1:]
+    follows = (doc[one] == doc[two]) & (start[one] + strings[one] == start[two]) & (start[one] >> 15 == start[two] >> 15)
+    new = np.flatnonzero(np.append(True, ~follows))
+    last = rows[np.append(new[1:], len(rows)) - 1]
+    return rows[new], start[last] + strings[last] - start[rows[new]]
+
+
+def _repeated_here(content: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Segments that equal an earlier one of the same block, in ascending order."""
+    order = np.lexsort((start, key, content))
+    same = [np.diff(x[order], prepend=x[order][:1] ^ 1) == 0 for x in (content, key, start)]
+    return np.sort(order[same[0] & ~(same[1] & same[2])])
 
 
 def _sieve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +126,12 @@ def _sieve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     #: The last first segment, which waits for its successor, and whether its gram had another content before.
     waiting, known = np.zeros((4, 0), np.int64), False
     for batch in batches:
-        if not batch.num_rows:
+        known_repeat = batch.column("repeated").to_numpy(zero_copy_only=False)
+        rows = np.stack([c.to_numpy() for c in batch.columns[:4]])
+        yield _places(rows[:, known_repeat], True)
+        rows = rows[:, ~known_repeat]
+        if not rows.shape[1]:
             continue
-        rows = np.stack([c.to_numpy() for c in batch.columns])
         both = np.concatenate([before, rows], axis=1)
         if not before.shape[1]:
             both = np.concatenate([rows[:, :1] ^ 1, rows], axis=1)
@@ -192,14 +223,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
                         F.pmod(F.xxhash64(content), F.lit(1 << 15)).alias("tag"), content.alias("text"))
     order = ["gram", "content", "key", "place"]
-    found = store(texts.mapInArrow(_find_segments, "gram long, content long, key long, place long")
+    found = store(texts.mapInArrow(_find_segments, "gram long, content long, key long, place long, repeated boolean")
                   .repartition("gram").sortWithinPartitions(*order)
                   .mapInArrow(_sieve, "key long, place long, repeated boolean"), "repeated-segments")
+    release_shuffles(docs.sparkSession)
     strings = texts.join(_by_text(found.where("not repeated")), ["key", "tag"])
     later = (strings.mapInArrow(_find_strings, "content long, key long, place long")
              .repartition("content").sortWithinPartitions("content", "key", "place")
              .mapInArrow(_later_strings, "key long, place long, repeated boolean"))
     places = store(_by_text(found.where("repeated").unionByName(later)), "repeated-places")
+    del strings, later
+    release_shuffles(docs.sparkSession)
     return (texts.join(places, ["key", "tag"], "left")
             .mapInArrow(_cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("key", key))

@@ -7,6 +7,7 @@ Parquet with column pruning.
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -36,9 +37,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: lineage ends here."""
-    path = new_folder(df.sparkSession, name)
+    spark, schema = df.sparkSession, df.schema
+    path = new_folder(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    Spark does so when the driver collects its garbage, which may be long after
+    the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
