@@ -105,6 +105,6 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts by kind, the places, and a digest of them."""
     found = scan_versions(read_corpus(spark, data_dir, "documents"), new_folder(spark, "secret-ledger"), "doc_id")
     places = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
-    counts = [F.size(F.filter("findings", lambda f, k=kind: f.kind == k)).cast("long").alias(f"n_{kind}")
-              for kind, *_ in RULES]
+    total = F.size("findings")
+    counts = [(total - F.size(F.array_remove("findings.kind", kind))).cast("long").alias(f"n_{kind}") for kind, *_ in RULES]
     return found.select("doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
