@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import mix
-from vendora.llm.shared import read_corpus, text_blocks
+from vendora.llm.shared import read_corpus, store, text_blocks
 
 FEATURES = 1 << 12
 GRAMS = (2, 3, 4)
@@ -128,8 +128,8 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def _sample(labelled: DataFrame) -> DataFrame:
     """About `SAMPLE_PER_LANGUAGE` texts of each language, chosen by the hash of the text."""
-    share = (labelled.groupBy("lang").count()
-             .select(F.col("lang").alias("of"), (F.lit(float(SAMPLE_PER_LANGUAGE)) / F.col("count")).alias("share")))
+    share = store(labelled.groupBy("lang").count().select(
+        F.col("lang").alias("of"), (F.lit(float(SAMPLE_PER_LANGUAGE)) / F.col("count")).alias("share")), "language-shares")
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0 ** -53)
     return labelled.join(share, F.col("lang") == F.col("of")).where(place < F.col("share")).select("lang", "text")
 

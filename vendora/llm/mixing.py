@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm.shared import read_corpus
+from vendora.llm.shared import read_corpus, store
 
 #: Target weights are source sizes to this power: above 0 large sources stay
 #: larger, below 1 small sources gain.
@@ -74,7 +74,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
     while copy in docs.columns:
         copy = f"_{copy}"
     rates = source_rates(docs, weights, exponent, source, text, scale)
-    draws = rates.select(F.col("source").alias("of"), poisson_distribution(F.col("rate")).alias("distribution"))
+    # Stored, so that Spark knows its size and need not shuffle the texts to join it.
+    draws = store(rates.select(F.col("source").alias("of"), poisson_distribution(F.col("rate")).alias("distribution")),
+                  "source-rates")
     identity = (F.col(f"row.{key}"), F.xxhash64(F.col(f"row.{text}")))
     copies = F.size(F.filter("distribution", lambda p: p <= F.col("u")))
     return (docs.select(F.struct("*").alias("row"))

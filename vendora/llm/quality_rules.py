@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.arrays import following, let
-from vendora.llm.shared import read_corpus, store
+from vendora.llm.shared import read_corpus, store, without
 
 SPACES = "\t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -125,5 +125,4 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """Documents that pass the rules and whose host does. Rows without a doc_id stay."""
-    rejected = quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, quality(docs).where("not kept"))

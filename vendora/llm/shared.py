@@ -43,6 +43,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the doc_ids in ``dropped``; rows without a doc_id stay.
+
+    The ids are stored first: Spark then knows their size, and shuffles the
+    texts only if there are too many ids to send to every task.
+    """
+    ids = store(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored.
 

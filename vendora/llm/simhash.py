@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.components import connected_components
-from vendora.llm.shared import read_corpus, store, text_blocks, whole_groups
+from vendora.llm.shared import read_corpus, store, text_blocks, whole_groups, without
 
 #: A-Z to a-z, and every ASCII white-space character to a blank.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -188,6 +188,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) ->
 
     Rows without a doc_id stay.
     """
-    groups = near_duplicates(docs, width, max_bits)
-    surplus = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates(docs, width, max_bits).where("doc_id <> component_id"))
