@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vendora.session import checkpoint_dir
 
 #: Bytes of text that one step of a Python task works on at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from vendora.llm.huffman import STRETCH, Code, code_lengths
 from vendora.llm.shared import new_folder, read_corpus, store, text_blocks, tokenizer_path
 
 #: Words whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 WORDS_AT_ONCE = 2000
 BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = ("shard int, first_token long, keys array<long>, counts array<long>, "
