@@ -14,7 +14,7 @@ from vendora.sources.tables import RAW_TABLES
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "forecast_template"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -27,6 +27,8 @@ def test_feature_matrix_has_37_features(spark, sf001):
     row = df.where("date = DATE '2021-02-12'").first()
     assert row.days_from_tet == 0 and row.is_tet_week == 1
     assert df.where(" OR ".join(f"{c} IS NULL" for c in fe.PROFILE_COLUMNS)).count() == 0
+    days = spark.read.parquet(f"{sf001}/daily_revenue.parquet").select("date").distinct()
+    assert df.count() == days.count() == df.select("date").distinct().count()
 
 
 def test_tet_distance_far_from_anchors_is_null(spark):
@@ -37,16 +39,18 @@ def test_tet_distance_far_from_anchors_is_null(spark):
     assert out["2024-02-09"].days_from_tet == -1 and out["2024-02-09"].is_pre_tet == 1
 
 
-def test_profiles_do_not_see_validation_targets(spark):
-    """Changing targets outside the training rows changes no feature."""
-    rows = [(f"2020-{m:02d}-{d:02d}", float(m * 100 + d)) for m in range(1, 13) for d in range(1, 29)]
-    base = spark.createDataFrame(rows, "d string, revenue double").selectExpr(
-        "to_date(d) AS date", "revenue", "revenue * 0.6 AS cogs")
-    frame = base.select("date")
-    train = long_series(base.where("date < DATE '2020-07-01'"))
-    a = fe.feature_matrix(frame, train).orderBy("date").collect()
-    moved = base.selectExpr("date", "CASE WHEN date >= DATE '2020-07-01' THEN revenue * 7 ELSE revenue END "
-                            "AS revenue", "CASE WHEN date >= DATE '2020-07-01' THEN cogs * 3 ELSE cogs END AS cogs")
-    changed = long_series(moved.where("date < DATE '2020-07-01'"))
-    b = fe.feature_matrix(frame, changed).orderBy("date").collect()
-    assert a == b
+def test_daily_profile_does_not_see_its_own_target(spark, tmp_path):
+    """Changing one day's revenue leaves that day's (month, day) profile as it is."""
+    def features(factor):
+        base = spark.range(4 * 365).selectExpr(
+            "date_add(DATE '2018-06-01', CAST(id AS int)) AS date", "CAST(1000 + id % 97 AS decimal(14,2)) AS revenue")
+        changed = base.selectExpr("date", f"CAST(IF(date = DATE '2020-03-05', revenue * {factor}, revenue) AS decimal(14,2)) "
+                                  "AS revenue", "CAST(revenue / 2 AS decimal(14,2)) AS cogs")
+        folder = str(tmp_path / f"x{factor}")
+        changed.write.parquet(f"{folder}/daily_revenue.parquet")
+        train = fe.training_rows(long_series(spark.read.parquet(f"{folder}/daily_revenue.parquet")))
+        days = train.select("date").distinct()
+        return {r.date.isoformat(): (r.md_revenue, r.md_cogs) for r in fe.feature_matrix(days, train, oof=True).collect()}
+    one, nine = features(1), features(9)
+    assert one["2020-03-05"] == nine["2020-03-05"]
+    assert one["2021-03-05"] != nine["2021-03-05"]

@@ -2,6 +2,7 @@ import pytest
 
 from tests.compare import assert_same
 from vendora.plans import quality as q
+from vendora.sources.tables import RAW_TABLES, load_tables
 
 CASES = [
     (q.null_audit_job, q.NULL_AUDIT_SQL),
@@ -35,4 +36,16 @@ def test_every_rule_fires_on_dirty_rows(spark, odd):
            for r in q.quality_audit_job(spark, odd).collect()}
     assert out[("promotions", "promo_type not in ('percentage', 'fixed')")] >= 2
     assert out[("shop_orders", "order_id")] > 0
-    assert all(v >= 0 for v in out.values())
+
+
+def test_hand_counted_rows(spark, tiny):
+    """Made-up payments: one null value, one zero, and two equal negative ones."""
+    rows = [(1, "cod", "10.00", 1), (2, "cod", None, 1), (3, "cod", "0.00", 1), (4, "cod", "-5.00", 1), (4, "cod", "-5.00", 1)]
+    payments = spark.createDataFrame(rows, "order_id long, payment_method string, v string, installments long").selectExpr(
+        "order_id", "payment_method", "CAST(v AS decimal(12,2)) AS payment_value", "installments")
+    tables = {name: load_tables(spark, tiny)[name] for name in RAW_TABLES} | {"payments": payments}
+    counts = {name: sorted(r[-1] for r in audit(tables).where("table_name = 'payments'").collect() if r[-1])
+              for name, audit in (("null", q.null_audit), ("sign", q.sign_audit), ("domain", q.domain_audit))}
+    assert counts == {"null": [1], "sign": [1, 2], "domain": []}
+    (keys,) = q.primary_key_audit(tables).where("table_name = 'payments'").collect()
+    assert [v for v in keys if isinstance(v, int)] == [5, 4, 1]

@@ -6,6 +6,7 @@ from tests.compare import assert_same
 from vendora.plans import timeseries as ts
 
 CASES = [
+    (ts.template_alignment_job, ts.TEMPLATE_ALIGNMENT_SQL),
     (ts.moving_average_job, ts.MOVING_AVERAGE_SQL),
     (ts.annual_totals_job, ts.ANNUAL_TOTALS_SQL),
     (ts.yoy_growth_job, ts.YOY_GROWTH_SQL),

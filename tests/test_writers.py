@@ -6,7 +6,7 @@ import glob
 import json
 import os
 
-from vendora.plans import kpis, quality, timeseries
+from vendora.plans import kpis, marts, quality, timeseries
 
 
 def test_forecast_csv_keeps_horizon_order(spark, tiny, scratch):
@@ -49,3 +49,23 @@ def test_quality_audit_table_round_trip(spark, tiny, scratch):
     expected = quality.quality_audit_job(spark, tiny)
     assert back.columns == expected.columns
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_marts_round_trip(spark, tiny, scratch):
+    marts.write_marts(spark, tiny, scratch)
+    for name in ("line_facts", "order_facts", "daily_funnel"):
+        expected = getattr(marts, f"{name}_job")(spark, tiny)
+        back = spark.read.parquet(os.path.join(scratch, name))
+        assert back.columns == expected.columns
+        assert back.exceptAll(expected).count() == 0 and back.count() == expected.count()
+
+
+def test_misaligned_forecast_is_not_written(spark, scratch):
+    days = spark.sql("SELECT 1L AS position, DATE '2023-01-01' AS date UNION ALL SELECT 2L, DATE '2023-01-02'")
+    forecast = days.selectExpr("position", "date", "1.5 AS revenue", "1.0 AS cogs")
+    swapped = days.selectExpr("3 - position AS position", "date")
+    refused, kept = os.path.join(scratch, "refused"), os.path.join(scratch, "kept")
+    assert tuple(timeseries.write_aligned_forecast(forecast, swapped, refused).first()) == (2, 2, 2, False)
+    assert not os.path.exists(refused)
+    assert tuple(timeseries.write_aligned_forecast(forecast, days, kept).first()) == (2, 2, 0, True)
+    assert glob.glob(os.path.join(kept, "part-*.csv"))

@@ -12,7 +12,6 @@ Layout:
     operators  generic relational building blocks (spines, arg-max, metrics)
     plans      the business jobs: marts, audits, questions, analytics,
                time series, features, backtests, models and attributions
-    streaming  reserved for streamed inputs (none yet)
 """
 
 __version__ = "0.1.0"

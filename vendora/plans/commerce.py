@@ -181,8 +181,11 @@ def _line_economics(cells: DataFrame, key: str) -> DataFrame:
 
 
 def promo_usage_summary(cells: DataFrame) -> DataFrame:
-    """Line economics for promoted versus unpromoted lines (from line cells)."""
-    return _line_economics(cells, "promo_used")
+    """Line economics for promoted versus unpromoted lines (from line cells):
+    always two rows, with 0 lines where there are none."""
+    used = cells.sparkSession.createDataFrame([(True,), (False,)], "promo_used boolean")
+    return (used.join(_line_economics(cells, "promo_used"), "promo_used", "left")
+            .withColumn("lines", F.coalesce("lines", F.lit(0).cast("bigint"))))
 
 
 def promo_type_economics(cells: DataFrame) -> DataFrame:
@@ -755,7 +758,9 @@ _ECON = """CAST(count(*) AS BIGINT) AS lines, CAST(sum(revenue) AS DECIMAL(38,2)
        CAST(sum(gross_profit) AS DOUBLE) / NULLIF(CAST(sum(revenue) AS DOUBLE), 0) AS margin"""
 
 PROMO_USAGE_SUMMARY_SQL = with_ctes(ORDER_ONCE, LINE_FACT, body=f"""
-SELECT promo_used, {_ECON} FROM line_fact GROUP BY promo_used""")
+SELECT * REPLACE (COALESCE(lines, 0) AS lines)
+FROM (VALUES (true), (false)) u(promo_used)
+LEFT JOIN (SELECT promo_used, {_ECON} FROM line_fact GROUP BY promo_used) e USING (promo_used)""")
 
 PROMO_TYPE_ECONOMICS_SQL = with_ctes(ORDER_ONCE, LINE_FACT, body=f"""
 SELECT promo_type, {_ECON} FROM line_fact WHERE promo_type IS NOT NULL GROUP BY promo_type""")

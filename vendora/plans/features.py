@@ -199,9 +199,12 @@ def leave_year_out_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of every training-window date, profiles from those rows."""
-    train = _train(spark, data_dir)
-    return feature_matrix(train.select("date").distinct(), train)
+    """Features of every date of the series. Profiles come from the training
+    window; its own dates get the (month, day) profile without their year, so
+    that it never holds the row's own target."""
+    train, dates = _train(spark, data_dir), _dates(spark, data_dir)
+    own = train.select("date").distinct()
+    return feature_matrix(own, train, oof=True).unionByName(feature_matrix(dates.join(own, "date", "left_anti"), train))
 
 
 def leakage_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:

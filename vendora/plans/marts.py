@@ -22,6 +22,7 @@ from vendora.operators.relational import one_per_key
 from vendora.plans.sqlparts import (DAILY, DAILY_FUNNEL, LINE_FACT, ORDER_COHORT, ORDER_FACT,
                                     ORDER_ONCE, RETURN_FACT, with_ctes)
 from vendora.sources.tables import load_tables
+from vendora.sources.writers import write_table
 
 
 def orders_once(shop_orders: DataFrame) -> DataFrame:
@@ -181,6 +182,12 @@ def order_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_cohorts(t["shop_orders"])
 
 
+def write_marts(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the line, order and daily marts as tables in folders of ``out_path``."""
+    for name, job in (("line_facts", line_facts_job), ("order_facts", order_facts_job), ("daily_funnel", daily_funnel_job)):
+        write_table(job(spark, data_dir), f"{out_path}/{name}")
+
+
 LINE_FACTS_SQL = with_ctes(ORDER_ONCE, LINE_FACT, body="SELECT * FROM line_fact")
 ORDER_FACTS_SQL = with_ctes(ORDER_ONCE, ORDER_FACT, body="SELECT * FROM order_fact")
 RETURN_FACTS_SQL = with_ctes(RETURN_FACT, body="SELECT * FROM return_fact")

@@ -14,6 +14,8 @@ with the (bounded) set of series keys.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ from vendora.operators.relational import horizon
 from vendora.plans.commerce import status_lines
 from vendora.plans.marts import daily_series
 from vendora.plans.sqlparts import DAILY, LINE_FACT, ORDER_ONCE, with_ctes
+from vendora.session import checkpoint_dir, cut_lineage
 from vendora.sources.tables import load_tables
+from vendora.sources.writers import check_horizon_alignment, write_forecast_csv, write_partitioned_csv
 
 TARGETS = ("revenue", "cogs")
 HORIZON = ("2023-01-01", "2024-07-01")
@@ -158,8 +162,12 @@ def category_series(lines: DataFrame) -> DataFrame:
 
 
 def category_baseline_forecast(lines: DataFrame, **kwargs) -> DataFrame:
-    """Per-category horizon forecast of daily line revenue."""
-    return (baseline_forecast_long(category_series(lines), ("category",), **kwargs)
+    """Per-category horizon forecast of daily line revenue.
+
+    Level, growth and index all start from the daily series, which is stored
+    first so that the order lines are read once.
+    """
+    return (baseline_forecast_long(cut_lineage(category_series(lines)), ("category",), **kwargs)
             .select("category", "date", "forecast"))
 
 
@@ -216,15 +224,41 @@ def write_baseline_forecast(spark: SparkSession, data_dir: str, out_path: str) -
     """Write the finance baseline as CSV ``Date,Revenue,COGS`` in horizon
     order and return the number of misaligned positions (0 when the written
     dates equal the horizon position by position)."""
-    from vendora.sources.writers import check_horizon_alignment, write_forecast_csv
     forecast = baseline_forecast_job(spark, data_dir)
     write_forecast_csv(forecast, out_path)
     return check_horizon_alignment(spark, out_path, horizon(spark, *HORIZON))
 
 
+def template_alignment(forecast: DataFrame, template: DataFrame) -> DataFrame:
+    """One row: rows on each side and the positions whose dates are not the same day.
+
+    A position missing on one side, or a null date, counts as a mismatch.
+    """
+    asked = template.select("position", F.col("date").alias("asked"), F.lit(1).alias("in_template"))
+    both = forecast.select("position", "date", F.lit(1).alias("in_forecast")).join(asked, "position", "full")
+    same = F.coalesce(F.col("date") == F.col("asked"), F.lit(False))
+    return both.agg(F.count("in_template").alias("template_rows"), F.count("in_forecast").alias("forecast_rows"),
+                    F.count_if(~same).alias("mismatches")).withColumn("written", F.col("mismatches") == 0)
+
+
+def write_aligned_forecast(forecast: DataFrame, template: DataFrame, out_path: str) -> DataFrame:
+    """Write the forecast CSV only if its dates agree with the template; return the comparison."""
+    report = template_alignment(forecast, template)
+    found = report.first()
+    if found.written:
+        write_forecast_csv(forecast, out_path)
+    return forecast.sparkSession.createDataFrame([found], report.schema)
+
+
+def template_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand in the finance baseline in the template's order, or report why not."""
+    template = spark.read.schema("position bigint, date date").parquet(f"{data_dir}/forecast_template.parquet")
+    return write_aligned_forecast(baseline_forecast_job(spark, data_dir), template,
+                                  f"{checkpoint_dir(spark)}/forecast-{uuid.uuid4().hex}")
+
+
 def write_category_forecast(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write per-category forecasts partitioned by category."""
-    from vendora.sources.writers import write_partitioned_csv
     write_partitioned_csv(category_baseline_forecast_job(spark, data_dir), out_path, ["category"])
 
 
@@ -325,3 +359,12 @@ CATEGORY_BASELINE_FORECAST_SQL = with_ctes(ORDER_ONCE, LINE_FACT, body="""
   GROUP BY category, order_date),
 """ + ",\n".join([_GROWTH, _RATIO, _INDEX, _BASELINE]) + """
 SELECT target AS category, date, forecast FROM fc""")
+
+TEMPLATE_ALIGNMENT_SQL = """
+WITH f AS (SELECT row_number() OVER (ORDER BY d) AS position, CAST(d AS DATE) AS date
+           FROM generate_series(DATE '2023-01-01', DATE '2024-07-01', INTERVAL 1 DAY) g(d)),
+m AS (SELECT count(*) AS n FROM f FULL JOIN forecast_template t ON f.position = t.position
+      WHERE NOT COALESCE(f.date = t.date, false))
+SELECT (SELECT count(*) FROM forecast_template) AS template_rows, (SELECT count(*) FROM f) AS forecast_rows,
+       n AS mismatches, n = 0 AS written
+FROM m"""

@@ -30,8 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     On a cluster pass ``master=None`` so the launcher decides, and size
     ``shuffle_partitions`` to the data (about 128 MB of shuffle per task).
-    When no ``spark.checkpoint.dir`` is configured (local runs and tests), a
-    fresh scratch folder is made for it.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that all machines
+    share; a local session without one gets a fresh scratch folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -43,13 +43,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir(spark) is None:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vendora-ckpt-"))
+    checkpoint_dir(spark)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None if none is set.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session.
+
+    Without a configured folder a local session gets a scratch folder; on a
+    cluster that is an error, as machines do not see each other's folders.
 
     Makes it the SparkContext checkpoint folder as well, so that
     ``DataFrame.checkpoint()`` and MLlib's tree checkpoints write there.
@@ -59,18 +61,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if current:
         return current
     path = sc.getConf().get("spark.checkpoint.dir", None)
-    if path:
-        sc.setCheckpointDir(path)
-    return path
+    if not path:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
+        path = tempfile.mkdtemp(prefix="vendora-ckpt-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise ``df`` reliably in the checkpoint folder and return it.
 
-    Reliable checkpoints survive the loss of executors; without a configured
-    folder the frame is returned unchanged and Spark recomputes from lineage.
+    Reliable checkpoints survive the loss of executors.
     """
-    spark = spark or df.sparkSession
-    if checkpoint_dir(spark) is None:
-        return df
+    checkpoint_dir(spark or df.sparkSession)
     return df.checkpoint(eager=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +51,3 @@ def check_horizon_alignment(spark, written_path: str, horizon: DataFrame, date_h
                .withColumn("position", (F.monotonically_increasing_id() + 1).cast("int")))
     joined = horizon.join(written, "position", "full")
     return joined.agg(F.count_if(~F.col("date").eqNullSafe(F.col("written")))).first()[0]
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(path, exist_ok=True)
-    return path
