@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import re
 import uuid
 import zlib
@@ -32,6 +33,7 @@ from vendora.llm.shared import new_folder, read_corpus, store, text_blocks
 
 #: Compressed bytes that a reading task takes at once.
 STRETCH_BYTES = 4 << 20
+STRETCHES_PER_TASK = 8
 FILE_BYTES = 1 << 30
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "file string, offset long, size long, records long"
@@ -171,7 +173,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     raise ValueError(f"{row['file']} has {len(rows)} records at {row['offset']}, not {row['records']}")
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return index.repartition("file", "offset").mapInArrow(run, RECORD_SCHEMA)
+    # Index rows are tiny: without a stated number of tasks, Spark would put all archives into one.
+    tasks = max(1, math.ceil(index.count() / STRETCHES_PER_TASK))
+    return index.repartition(tasks).mapInArrow(run, RECORD_SCHEMA)
 
 
 def archive_round_trip(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
