@@ -83,15 +83,18 @@ def return_facts(order_returns: DataFrame, products: DataFrame) -> DataFrame:
                     "return_quantity", "refund_amount", "category", "segment", "size"))
 
 
+def order_totals(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Summed line revenue and gross profit per order_id that has lines."""
+    return (line_measures(order_items.select("order_id", "product_id", "quantity", "unit_price"), products)
+            .groupBy("order_id")
+            .agg(F.sum("revenue").alias("order_revenue"), F.sum("gross_profit").alias("order_gp")))
+
+
 def order_facts(shop_orders: DataFrame, order_items: DataFrame, products: DataFrame,
                 order_returns: DataFrame) -> DataFrame:
     """Order mart: every distinct order with its summed line revenue and gross
     profit, return count and refunds (0 when absent) and outcome flags."""
-    per_order_lines = (line_measures(order_items.select("order_id", "product_id", "quantity",
-                                                        "unit_price"), products)
-                       .groupBy("order_id")
-                       .agg(F.sum("revenue").alias("order_revenue"),
-                            F.sum("gross_profit").alias("order_gp")))
+    per_order_lines = order_totals(order_items, products)
     per_order_returns = (one_per_key(order_returns.select("return_id", "order_id", "refund_amount"),
                                      ["return_id"])
                          .groupBy("order_id")
