@@ -30,9 +30,11 @@ WINDOW = 10
 SLACK = 2
 #: Unused positions between two documents, so that no match crosses them.
 GAP = WINDOW + 2 * SLACK
+#: Text indexed in one shard. Hashing takes some fifty times as much memory for a moment.
+SHARD_BYTES = 512 << 10
 #: Windows that are sent to the tasks at once.
 WINDOWS_AT_ONCE = 200_000
-CANDIDATES_AT_ONCE = 1 << 20
+CANDIDATES_AT_ONCE = 1 << 18
 
 INDEX_SCHEMA = ("shard string, keys array<long>, counts array<int>, "
                 "terms binary, ends binary, positions binary")
@@ -47,7 +49,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     ``positions``; positions run over the shard's documents with gaps between them.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(text_blocks(batches, "text")):
+        for number, block in enumerate(text_blocks(batches, "text", SHARD_BYTES)):
             terms, counts = term_hashes(block.column("text").cast(pa.binary()).to_pylist())
             place = np.arange(len(terms)) + GAP * np.repeat(np.arange(len(counts)), counts)
             order = np.argsort(terms)
@@ -113,15 +115,21 @@ class _Queries:
         self.offset = np.take_along_axis(self.offset, order, axis=1)
 
 
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows of the index one by one, so that a task never copies all its shards at once."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
 def _frequencies(index: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """Occurrences of each vocabulary term in the whole corpus."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            for terms, ends in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                known, count = _lookup(np.frombuffer(terms, np.uint64), vocabulary)
-                sizes = np.diff(np.frombuffer(ends, np.int32), prepend=0)
-                total[known] += sizes[count[known]]
+        for row in _shards(batches):
+            known, count = _lookup(np.frombuffer(row["terms"], np.uint64), vocabulary)
+            sizes = np.diff(np.frombuffer(row["ends"], np.int32), prepend=0)
+            total[known] += sizes[count[known]]
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
 
@@ -192,32 +200,31 @@ def _matches(index: DataFrame, q: _Queries) -> DataFrame:
         return out
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                terms, ends, positions = (np.frombuffer(row[c], t) for c, t in
-                                          (("terms", np.uint64), ("ends", np.int32), ("positions", np.int32)))
-                if not len(terms):
-                    continue
-                found = [np.concatenate(x) for x in zip(*_intersect(q, terms, ends, positions))]
-                window, start, exact = found
-                counts = np.array(row["counts"])
-                first = np.cumsum(counts) - counts + GAP * np.arange(len(counts))
-                doc = np.searchsorted(first, np.maximum(start, 0) + SLACK * ~exact, "right") - 1
-                near = of_documents(window, doc)
-                window, start, doc = window[exact], start[exact], doc[exact]
-                items = of_documents(window, doc)
-                begin, end = _runs(start, start + q.size[window]) if len(start) else (start, start)
-                runs: dict[int, list[dict]] = {}
-                for d, s, e in zip((np.searchsorted(first, begin, "right") - 1).tolist(), begin.tolist(), end.tolist()):
-                    runs.setdefault(d, []).append({"start": s, "end": e})
-                slots = sorted(near)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([row["shard"]] * len(slots), pa.string()), pa.array(slots, pa.int32()),
-                    pa.array([runs.get(s, []) for s in slots],
-                             pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    pa.array([items.get(s, []) for s in slots], pa.list_(pa.string())),
-                    pa.array([near[s] for s in slots], pa.list_(pa.string()))],
-                    ["shard", "slot", "runs", "items", "near"])
+        for row in _shards(batches):
+            terms, ends, positions = (np.frombuffer(row[c], t) for c, t in
+                                      (("terms", np.uint64), ("ends", np.int32), ("positions", np.int32)))
+            if not len(terms):
+                continue
+            found = [np.concatenate(x) for x in zip(*_intersect(q, terms, ends, positions))]
+            window, start, exact = found
+            counts = np.array(row["counts"])
+            first = np.cumsum(counts) - counts + GAP * np.arange(len(counts))
+            doc = np.searchsorted(first, np.maximum(start, 0) + SLACK * ~exact, "right") - 1
+            near = of_documents(window, doc)
+            window, start, doc = window[exact], start[exact], doc[exact]
+            items = of_documents(window, doc)
+            begin, end = _runs(start, start + q.size[window]) if len(start) else (start, start)
+            runs: dict[int, list[dict]] = {}
+            for d, s, e in zip((np.searchsorted(first, begin, "right") - 1).tolist(), begin.tolist(), end.tolist()):
+                runs.setdefault(d, []).append({"start": s, "end": e})
+            slots = sorted(near)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([row["shard"]] * len(slots), pa.string()), pa.array(slots, pa.int32()),
+                pa.array([runs.get(s, []) for s in slots],
+                         pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                pa.array([items.get(s, []) for s in slots], pa.list_(pa.string())),
+                pa.array([near[s] for s in slots], pa.list_(pa.string()))],
+                ["shard", "slot", "runs", "items", "near"])
 
     return index.select("shard", "counts", "terms", "ends", "positions").mapInArrow(run, MATCH_SCHEMA)
 
