@@ -12,10 +12,12 @@ from any store.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from vendora.llm.huffman import STRETCH, Code, code_lengths
 from vendora.llm.shared import new_folder, read_corpus, store, text_blocks, tokenizer_path
 
 #: Words whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 20
 WORDS_AT_ONCE = 2000
 BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = ("shard int, first_token long, keys array<long>, counts array<long>, "
@@ -36,44 +38,61 @@ class WordEncoder:
     """Ids of texts for vocabularies that drop white space and never join words across it.
 
     Each new word is encoded once by the tokenizer and then remembered, as a
-    corpus repeats most of its words.
+    corpus repeats most of its words. Words are kept and looked up in Arrow
+    arrays, which take a tenth of the memory of Python objects.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
+        normalizer = self.tokenizer.normalizer
+        capitals = string.ascii_uppercase
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(capitals) == capitals.lower()
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.words = pa.array([], pa.string())
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids, sizes = [self.ids], []
+    def _learn(self, words: pa.StringArray) -> None:
+        ids, sizes = [self.ids], [np.zeros(0, np.int64)]
         for at in range(0, len(words), WORDS_AT_ONCE):
-            part = [w.decode() for w in words[at:at + WORDS_AT_ONCE]]
+            part = words[at:at + WORDS_AT_ONCE].to_pylist()
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             starts = np.array([start for start, _ in found.offsets], np.int64)
             upto = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in part]))
             ids.append(np.array(found.ids, np.uint32))
             sizes.append(np.diff(upto, prepend=0))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.words = pa.concat_arrays([self.words, words])
         self.ids = np.concatenate(ids)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, each closed by ``end_id``, and their counts."""
-        words = [t.split() for t in texts]
-        new = set().union(*words) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Where each word is remembered; unknown ones are learned first."""
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(pc.is_null(found)).unique()
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.forget()
-            new = set().union(*words)
-        if new:
-            self._learn(sorted(new))
-        index = np.fromiter((i for w in words for i in map(self.known.__getitem__, w)), np.int64)
+            found, new = pa.nulls(len(words), pa.int32()), words.unique()
+        before = len(self.words)
+        if len(new):
+            self._learn(new)
+        learned = pc.index_in(words, value_set=new).fill_null(0).to_numpy(zero_copy_only=False)
+        found = found.fill_null(-1).to_numpy(zero_copy_only=False)
+        return np.where(found < 0, before + learned, found)
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each closed by ``end_id``, and their counts."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        # Only for ASCII words, as other letters may join with an accent in one case alone.
+        if self.ignores_case:
+            distinct = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct)
+        index = self._places(distinct)[words.indices.to_numpy()]
         size = self.ends[index + 1] - self.ends[index]
         total = np.append(0, np.cumsum(size))
-        last = np.cumsum([len(w) for w in words])
+        last = np.cumsum(pc.list_value_length(split).to_numpy())
         counts = np.diff(total[last], prepend=0) + 1
         out = np.full(counts.sum(), end_id, np.uint32)
         inside = np.ones(len(out), bool)
@@ -106,8 +125,7 @@ def tokenize(docs: DataFrame, file: str, end_id: int, key: str = "doc_id", text:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            texts = [t or b"" for t in block.column("text").cast(pa.binary()).to_pylist()]
-            ids, counts = encoder(file).encode(texts, end_id)
+            ids, counts = encoder(file).encode(block.column("text").cast(pa.string()), end_id)
             ends = np.cumsum(counts)
             parts = [ids[e - n:e].astype(kind).tobytes() for e, n in zip(ends, counts)]
             yield pa.RecordBatch.from_arrays([block.column("key"), block.column("place"), pa.array(parts, pa.binary())],
