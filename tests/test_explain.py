@@ -1,12 +1,12 @@
 import itertools
 import math
+from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from vendora.plans import boosting
 from vendora.plans import explain as ex
 
 NAMES = ("a", "b", "c", "d")
@@ -21,11 +21,11 @@ def small_model(spark):
         a, b, c, d = (float(v) for v in rng.integers(0, 10, 4))
         rows.append((i, a, b, c, d, 3.0 * (a > 4) + 2.0 * (b > 6) * (a > 2) + 0.1 * c))
     df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, label double")
-    df = VectorAssembler(inputCols=list(NAMES), outputCol="features").transform(df)
-    model = GBTRegressor(maxIter=6, maxDepth=3, stepSize=0.3, seed=1).fit(df)
-    nodes = [tuple(r) for r in ex.model_nodes(model, spark).collect()]
-    paths = ex.leaf_paths(nodes, model.treeWeights, len(NAMES))
-    return model, df, nodes, paths
+    x = np.array([r[1:5] for r in rows])
+    params = boosting.BoostParams(step=0.3, depth=3, leaves=8, feature_share=1.0)
+    model = list(islice(boosting.boost(x, np.array([r[5] for r in rows]), params), 7))
+    nodes = [(t, n, *node) for t, tree in enumerate(model) for n, node in enumerate(tree)]
+    return model, df, nodes, ex.leaf_paths(nodes, len(NAMES))
 
 
 def _tree_value(tree, node, subset, x):
@@ -38,13 +38,13 @@ def _tree_value(tree, node, subset, x):
     return (lc * _tree_value(tree, left, subset, x) + rc * _tree_value(tree, right, subset, x)) / count
 
 
-def _brute_force(nodes, weights, x, n):
+def _brute_force(nodes, x, n):
     trees = {}
     for r in nodes:
         trees.setdefault(r[0], {})[r[1]] = tuple(r[2:])
 
     def f(subset):
-        return sum(weights[t] * _tree_value(tree, 0, subset, x) for t, tree in trees.items())
+        return sum(_tree_value(tree, 0, subset, x) for tree in trees.values())
 
     phi = np.zeros(n)
     for j in range(n):
@@ -57,11 +57,11 @@ def _brute_force(nodes, weights, x, n):
 
 
 def test_matches_brute_force_shapley(small_model):
-    model, df, nodes, paths = small_model
-    xs = np.array([r.features.toArray() for r in df.limit(12).collect()])
+    _, df, nodes, paths = small_model
+    xs = np.array([[r[n] for n in NAMES] for r in df.limit(12).collect()])
     got = ex.shap_values(xs, paths)
     for x, row in zip(xs, got):
-        want, base = _brute_force(nodes, model.treeWeights, x, len(NAMES))
+        want, base = _brute_force(nodes, x, len(NAMES))
         assert np.allclose(row, want, atol=1e-9)
         assert math.isclose(paths.expected_value(), base, abs_tol=1e-9)
 
@@ -70,11 +70,12 @@ def test_attributions_add_up_to_prediction(small_model):
     model, df, _, paths = small_model
     att = ex.attribution_frame(df, paths, ["id"], names=NAMES)
     sums = att.groupBy("id").agg(F.sum("phi").alias("phi"))
-    pred = model.transform(df).select("id", "prediction")
-    rows = sums.join(pred, "id").collect()
+    x = np.array([[r[n] for n in NAMES] for r in df.orderBy("id").collect()])
+    predicted = sum(boosting.apply_tree(tree, x) for tree in model)
+    rows = sums.collect()
     assert len(rows) == 300
     base = paths.expected_value()
-    assert all(math.isclose(r.phi + base, r.prediction, abs_tol=1e-9) for r in rows)
+    assert all(math.isclose(r.phi + base, predicted[r.id], abs_tol=1e-9) for r in rows)
     assert att.count() == 300 * len(NAMES)
 
 
@@ -88,8 +89,8 @@ def test_unused_feature_gets_nothing(small_model):
 
 
 def test_split_counts(spark, small_model):
-    model, _, nodes, _ = small_model
-    counts = ex.split_counts(ex.model_nodes(model, spark), names=NAMES).collect()
+    _, _, nodes, _ = small_model
+    counts = ex.split_counts(spark.createDataFrame(nodes, boosting.NODE_SCHEMA), names=NAMES).collect()
     assert sum(r.splits for r in counts) == sum(1 for r in nodes if r[2] >= 0)
     assert [r.feature_name for r in sorted(counts, key=lambda r: r.feature)] == list(NAMES)
 
@@ -97,7 +98,7 @@ def test_split_counts(spark, small_model):
 def test_node_bound_is_checked(small_model):
     _, _, nodes, _ = small_model
     with pytest.raises(ValueError):
-        ex.leaf_paths(nodes, [1.0] * 10, len(NAMES), max_nodes=3)
+        ex.leaf_paths(nodes, len(NAMES), max_nodes=3)
 
 
 def test_ranking_orders_by_mean_absolute_value(spark):

@@ -1,0 +1,145 @@
+"""Gradient-boosted regression trees for many daily series at once.
+
+Every series is fitted in the task that holds its rows, so the number of
+series scales with the cluster and no fit is started from the driver. A task's
+memory is bounded by the days of one series.
+
+The loss is the absolute error. Boosting starts from the median of the labels.
+Each round grows a tree on the signs of the residuals, sets every leaf to the
+median residual of its rows, and adds a small share of that.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+#: Fields of a tree node; a row goes left if its feature is at most the threshold.
+NODE_SCHEMA = "tree int, node int, left int, right int, feature int, threshold double, value double, count long"
+
+
+@dataclass
+class BoostParams:
+    """Learning rate 0.05, up to 31 leaves of 20 rows or more, 0.9 of features and rows."""
+    step: float = 0.05
+    leaves: int = 31
+    depth: int = 6
+    min_rows: int = 20
+    feature_share: float = 0.9
+    row_share: float = 0.9
+    bins: int = 64
+    seed: int = 42
+
+
+class Binned:
+    """Feature values as small integers: the number of cut points below each value."""
+
+    def __init__(self, x: np.ndarray, bins: int):
+        shares = np.linspace(0, 1, bins + 1)[1:-1]
+        self.cuts = [np.unique(np.quantile(column, shares, method="lower")) for column in x.T]
+        self.width = max((len(c) for c in self.cuts), default=0) + 1
+        self.codes = self.encode(x)
+
+    def encode(self, x: np.ndarray) -> np.ndarray:
+        columns = [np.searchsorted(c, column, side="left") for c, column in zip(self.cuts, x.T)]
+        return np.stack(columns, axis=1) if columns else np.zeros(x.shape, int)
+
+
+def _best_split(codes: np.ndarray, signs: np.ndarray, features: np.ndarray, width: int, min_rows: int):
+    """(gain, feature, last code on the left) of the best split of some rows."""
+    slots = (codes[:, features] + width * np.arange(len(features))).ravel()
+    size = len(features) * width
+    rows = np.bincount(slots, minlength=size).reshape(-1, width).cumsum(axis=1)
+    total = np.bincount(slots, np.repeat(signs, len(features)), size).reshape(-1, width).cumsum(axis=1)
+    others, rest = len(signs) - rows, signs.sum() - total
+    gain = total ** 2 / np.maximum(rows, 1) + rest ** 2 / np.maximum(others, 1) - signs.sum() ** 2 / len(signs)
+    gain[(rows < min_rows) | (others < min_rows)] = -math.inf
+    best = int(gain.argmax())
+    return float(gain.flat[best]), int(features[best // width]), best % width
+
+
+def grow_tree(binned: Binned, residual: np.ndarray, rows: np.ndarray, features: np.ndarray,
+              params: BoostParams) -> list[tuple]:
+    """Nodes (left, right, feature, threshold, value, count) of one tree, most useful splits first."""
+    signs = np.sign(residual)
+
+    def split(part, depth):
+        if depth == params.depth:
+            return -math.inf, -1, -1
+        return _best_split(binned.codes[part], signs[part], features, binned.width, params.min_rows)
+
+    members, nodes, depths = [rows], [None], [0]
+    open_leaves = {0: split(rows, 0)}
+    while len(open_leaves) < params.leaves:
+        leaf = max(open_leaves, key=lambda n: open_leaves[n][0])
+        gain, feature, code = open_leaves[leaf]
+        if gain <= 1e-9:
+            break
+        del open_leaves[leaf]
+        goes_left = binned.codes[members[leaf], feature] <= code
+        left = len(nodes)
+        nodes[leaf] = (left, left + 1, feature, float(binned.cuts[feature][code]))
+        for part in (members[leaf][goes_left], members[leaf][~goes_left]):
+            depths.append(depths[leaf] + 1)
+            open_leaves[len(nodes)] = split(part, depths[-1])
+            members.append(part)
+            nodes.append(None)
+    return [(*(node or (-1, -1, -1, None)), params.step * float(np.median(residual[part])), len(part))
+            for node, part in zip(nodes, members)]
+
+
+def apply_tree(tree: list[tuple], x: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    left, right, feature = (np.array([node[i] for node in tree]) for i in range(3))
+    threshold = np.array([math.nan if node[3] is None else node[3] for node in tree])
+    value = np.array([node[4] for node in tree])
+    at = np.zeros(len(x), int)
+    while (inner := np.flatnonzero(left[at] >= 0)).size:
+        node = at[inner]
+        at[inner] = np.where(x[inner, feature[node]] <= threshold[node], left[node], right[node])
+    return value[at]
+
+
+def boost(x: np.ndarray, y: np.ndarray, params: BoostParams) -> Iterator[list[tuple]]:
+    """Yield the trees of a model without end; their values add up to the prediction.
+
+    The first tree is a single leaf, the median label.
+    """
+    rng = np.random.default_rng(params.seed)
+    binned = Binned(x, params.bins)
+    start = float(np.median(y))
+    yield [(-1, -1, -1, None, start, len(y))]
+    fitted = np.full(len(y), start)
+    n_rows, n_features = (max(1, round(share * n)) for share, n in
+                          ((params.row_share, len(y)), (params.feature_share, x.shape[1])))
+    while True:
+        rows = np.sort(rng.choice(len(y), n_rows, replace=False))
+        features = np.sort(rng.choice(x.shape[1], n_features, replace=False))
+        tree = grow_tree(binned, y - fitted, rows, features, params)
+        fitted += apply_tree(tree, x)
+        yield tree
+
+
+def held_out_errors(x: np.ndarray, y: np.ndarray, held_x: np.ndarray, held_y: np.ndarray,
+                    params: BoostParams) -> Iterator[float]:
+    """Mean absolute error on held-out rows after each round, without end."""
+    trees = boost(x, y, params)
+    predicted = apply_tree(next(trees), held_x)
+    for tree in trees:
+        predicted += apply_tree(tree, held_x)
+        yield float(np.abs(held_y - predicted).mean())
+
+
+def patience_best(errors: Iterable[float], patience: int) -> int:
+    """1-based round with the lowest error, scanning rounds in order and
+    stopping once ``patience`` rounds pass without a new lowest error."""
+    best, best_i = math.inf, 0
+    for i, e in enumerate(errors):
+        if e < best:
+            best, best_i = e, i
+        elif i - best_i >= patience:
+            break
+    return best_i + 1

@@ -1,18 +1,15 @@
 """Explaining the tree forecasters: Shapley attributions and split counts.
 
-MLlib has no Shapley explainer, but a saved gradient-boosted model stores
-every node (children, split feature and threshold, leaf value and the count
-of training rows that reached it) as a Parquet node table. That table is all
+The table of a model's nodes (children, split feature and threshold, leaf
+value and the count of training rows that reached it) is all that
 path-dependent TreeSHAP needs:
 
-* ``model_nodes`` saves a model under the session's checkpoint folder and
-  reads its node table back with Spark.
-* ``leaf_paths`` turns the node table into one record per leaf: the leaf
-  value times its tree weight and, for each distinct feature on the way from
-  the root, the interval of values that leads to the leaf and the share of
-  training rows that followed the path (the cover ratio). The model's size
-  is fixed by its parameters (rounds x leaves), never by the data, so this
-  small array travels to the executors inside the task closure.
+* ``leaf_paths`` turns the node table into one record per leaf: its value and,
+  for each distinct feature on the way from the root, the interval of values
+  that leads to the leaf and the share of training rows that followed the path
+  (the cover ratio). The model's size is fixed by its parameters (rounds x
+  leaves), never by the data, so this small array travels to the executors
+  inside the task closure.
 * ``feature_attributions`` runs the explainer in ``mapInPandas`` over the
   distributed feature rows, in row blocks of bounded memory.
 
@@ -29,42 +26,24 @@ and leaves. Paths shorter than the tree depth are padded with null players
 from __future__ import annotations
 
 import math
-import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendora.plans.boosting import BoostParams
 from vendora.plans.features import FEATURE_COLUMNS, TRAIN_START, training_rows
 from vendora.plans.marts import daily_series
-from vendora.plans.models import BoostParams, final_models, final_rounds
+from vendora.plans.models import final_rounds, finance_rows, fold_features, tree_nodes, whole_window
 from vendora.plans.timeseries import TARGETS, long_series
-from vendora.session import checkpoint_dir
+from vendora.session import cut_lineage
 from vendora.sources.tables import load_tables
 
 TOP_K = 15
 ROW_BLOCK = 256
 
 
-def model_nodes(model: GBTRegressionModel, spark: SparkSession) -> DataFrame:
-    """Save ``model`` in the checkpoint folder and return its node table:
-    tree, node, children, split feature and threshold, value, row count."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise ValueError("a checkpoint folder is needed to save the model")
-    path = f"{root.rstrip('/')}/models/{uuid.uuid4().hex}"
-    model.save(path)
-    n = spark.read.parquet(f"{path}/data")
-    return n.select(
-        F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"),
-        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
-        F.col("nodeData.prediction").alias("value"), F.col("nodeData.rawCount").alias("count"))
-
-
 def split_counts(nodes: DataFrame, names=FEATURE_COLUMNS) -> DataFrame:
     """Number of internal nodes that split on each feature; features never
     used count 0."""
@@ -79,7 +58,7 @@ def split_counts(nodes: DataFrame, names=FEATURE_COLUMNS) -> DataFrame:
 class LeafPaths:
     """Every leaf of a tree ensemble as a padded product game.
 
-    ``value`` (L,) is the leaf value times its tree weight; ``feature``,
+    ``value`` (L,) is the leaf value; ``feature``,
     ``lo``, ``hi`` and ``ratio`` (L, D) hold, per distinct path feature, the
     interval (lo, hi] that reaches the leaf and the product of cover ratios.
     """
@@ -101,10 +80,10 @@ class LeafPaths:
         return float(np.sum(self.value * np.prod(self.ratio, axis=1)))
 
 
-def leaf_paths(node_rows, tree_weights, n_features: int, max_nodes: int | None = None) -> LeafPaths:
+def leaf_paths(node_rows, n_features: int, max_nodes: int | None = None) -> LeafPaths:
     """Build the leaf games from node records (tree, node, left, right,
     feature, threshold, value, count). A row goes left when its feature is at
-    most the threshold, as in MLlib."""
+    most the threshold."""
     rows = list(node_rows)
     if max_nodes is not None and len(rows) > max_nodes:
         raise ValueError(f"model has {len(rows)} nodes, more than the bound {max_nodes}")
@@ -112,14 +91,13 @@ def leaf_paths(node_rows, tree_weights, n_features: int, max_nodes: int | None =
     for r in rows:
         by_tree.setdefault(int(r[0]), {})[int(r[1])] = tuple(r[2:])
     leaves = []
-    for tree, nodes in by_tree.items():
-        weight = float(tree_weights[tree])
+    for nodes in by_tree.values():
         stack = [(0, {})]
         while stack:
             node, path = stack.pop()
             left, right, feature, threshold, value, count = nodes[node]
             if left < 0:
-                leaves.append((weight * float(value), path))
+                leaves.append((float(value), path))
                 continue
             for child, goes_left in ((left, True), (right, False)):
                 share = float(nodes[child][5]) / float(count) if count else 0.0
@@ -177,11 +155,9 @@ def shap_values(x: np.ndarray, paths: LeafPaths) -> np.ndarray:
     return out
 
 
-def attribution_frame(features: DataFrame, paths: LeafPaths, id_cols, names=FEATURE_COLUMNS,
-                      scale_col: str | None = None) -> DataFrame:
+def attribution_frame(features: DataFrame, paths: LeafPaths, id_cols, names=FEATURE_COLUMNS) -> DataFrame:
     """One row per input row and feature: (id columns, feature, value, phi).
 
-    ``scale_col`` multiplies each row's attributions, undoing a label scale.
     Work runs where the rows are, ``ROW_BLOCK`` rows at a time.
     """
     id_cols = list(id_cols)
@@ -189,7 +165,7 @@ def attribution_frame(features: DataFrame, paths: LeafPaths, id_cols, names=FEAT
     id_fields = [f for f in features.schema.fields if f.name in id_cols]
     id_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in id_fields)
     schema = f"{id_ddl}, feature string, value double, phi double"
-    keep = id_cols + names + ([scale_col] if scale_col else [])
+    keep = id_cols + names
 
     def explain(batches):
         for pdf in batches:
@@ -197,8 +173,6 @@ def attribution_frame(features: DataFrame, paths: LeafPaths, id_cols, names=FEAT
                 part = pdf.iloc[start:start + ROW_BLOCK]
                 x = part[names].to_numpy(dtype=float)
                 phi = shap_values(x, paths)
-                if scale_col:
-                    phi = phi * part[scale_col].to_numpy(dtype=float)[:, None]
                 k = len(names)
                 out = {c: np.repeat(part[c].to_numpy(), k) for c in id_cols}
                 out["feature"] = np.tile(np.array(names, dtype=object), len(part))
@@ -216,33 +190,28 @@ def attribution_ranking(attributions: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.orderBy(F.desc("mean_abs_phi"), "feature").limit(k)
 
 
-def max_nodes(params: BoostParams, rounds: int) -> int:
-    return rounds * (2 ** (params.depth + 1) - 1)
-
-
-def explain_model(model: GBTRegressionModel, spark: SparkSession, rounds: int,
-                  params: BoostParams) -> LeafPaths:
-    nodes = model_nodes(model, spark).orderBy("tree", "node")
-    records = [tuple(r) for r in nodes.collect()]
-    return leaf_paths(records, model.treeWeights, len(FEATURE_COLUMNS), max_nodes(params, rounds))
+def explain_model(nodes: DataFrame, rounds: int, params: BoostParams | None = None) -> LeafPaths:
+    """The leaf games of one model; its size is bounded by its parameters."""
+    bound = (rounds + 1) * (2 * (params or BoostParams()).leaves - 1)
+    columns = ("tree", "node", "left", "right", "feature", "threshold", "value", "count")
+    return leaf_paths(nodes.select(*columns).limit(bound + 1).collect(), len(FEATURE_COLUMNS), bound)
 
 
-def _final_fit(spark: SparkSession, data_dir: str, targets):
-    params = BoostParams()
-    rounds = final_rounds(spark, data_dir, params)
+def _final_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Node tables and training features of the whole-window models, and their rounds."""
+    rounds = final_rounds(cut_lineage(finance_rows(spark, data_dir)))
     series = training_rows(long_series(daily_series(load_tables(spark, data_dir)["daily_revenue"])), TRAIN_START)
-    models, labelled, _, _, _ = final_models(series, rounds=rounds, params=params, targets=targets)
-    return models, labelled, rounds, params
+    features = fold_features(whole_window(series))
+    return cut_lineage(tree_nodes(features, rounds=rounds)), features, rounds
 
 
 def revenue_attributions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
     """Attributions of the whole-window revenue tree model, in money, and
     the model's expected value in money."""
-    models, labelled, rounds, params = _final_fit(spark, data_dir, ("revenue",))
-    paths = explain_model(models["revenue"], spark, rounds, params)
-    rows = labelled.where(F.col("target") == "revenue")
-    scale = rows.select(F.first("scale")).first()[0]
-    return attribution_frame(rows, paths, ["date"], scale_col="scale"), paths.expected_value() * scale
+    nodes, features, rounds = _final_fit(spark, data_dir)
+    paths = explain_model(nodes.where(F.col("target") == "revenue"), rounds)
+    rows = features.where((F.col("target") == "revenue") & F.col("y").isNotNull())
+    return attribution_frame(rows, paths, ["date"]), paths.expected_value()
 
 
 # --- jobs -----------------------------------------------------------------
@@ -258,8 +227,8 @@ def attribution_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_importance_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Split counts of the revenue and cogs models side by side, top k by
     revenue."""
-    models, _, _, _ = _final_fit(spark, data_dir, TARGETS)
-    counts = {t: split_counts(model_nodes(m, spark)) for t, m in models.items()}
+    nodes, _, _ = _final_fit(spark, data_dir)
+    counts = {t: split_counts(nodes.where(F.col("target") == t)) for t in TARGETS}
     out = counts["revenue"].select("feature", "feature_name", F.col("splits").alias("revenue_splits"))
     for t in TARGETS:
         if t != "revenue":

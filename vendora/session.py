@@ -54,7 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     cluster that is an error, as machines do not see each other's folders.
 
     Makes it the SparkContext checkpoint folder as well, so that
-    ``DataFrame.checkpoint()`` and MLlib's tree checkpoints write there.
+    ``DataFrame.checkpoint()`` writes there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
