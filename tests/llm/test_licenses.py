@@ -1,6 +1,6 @@
 import random
 
-from vendora.llm.license_texts import TEMPLATES
+from vendora.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_NAMES, TEMPLATES
 from vendora.llm.licenses import scan_licenses
 
 
@@ -27,5 +27,31 @@ def test_changed_notices(documents):
     assert 0.9 < next(r.coverage for r in found if r.doc_id == 0) < 1
 
 
+def test_related_licences_are_told_apart(documents):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    texts = {
+        f"{BSD_CONDITIONS} {BSD_DISCLAIMER}": "BSD-2-Clause",
+        f"{BSD_CONDITIONS} * {BSD_NAMES} {BSD_DISCLAIMER}": "BSD-3-Clause",
+        gpl.format("", 2): "GPL-2.0", gpl.format("", 3): "GPL-3.0", gpl.format("Affero ", 3): "AGPL-3.0",
+        gpl.format("Lesser ", 2.1): "LGPL-2.1", "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 7": None,
+    }
+    found = scan_licenses(documents(list(texts))).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, name in enumerate(texts.values()) if name]
+    ends = {r.doc_id: r.end for r in found}
+    assert ends[0] == len(list(texts)[0]) - 1
+
+
+def test_whole_text_with_changes(documents):
+    words = dict(TEMPLATES)["GPL-3.0"].split()
+    changed = words[:900] + ["page", "2", "of", "12"] + words[900:2000] + words[2010:]
+    found = scan_licenses(documents([" ".join(changed)])).collect()
+    assert [r.license for r in found] == ["GPL-3.0"] and 0.99 < found[0].coverage < 1
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([])).count() == 0

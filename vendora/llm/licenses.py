@@ -5,7 +5,8 @@ of three words, the smallest in each short window is kept. An inverted index
 over these fingerprints is probed with the word groups of every document and
 picks places that share enough of a template. There the template is aligned
 with the text in a narrow band around the diagonal that the fingerprints give,
-which allows for missing, added and changed words.
+which allows for missing, added and changed words, except for those that tell
+a licence from its relatives, such as its version.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm.hashing import located_terms, mix
-from vendora.llm.license_texts import TEMPLATES
+from vendora.llm.hashing import located_terms, mix, term_hashes
+from vendora.llm.license_texts import DECIDING, TEMPLATES
 from vendora.llm.shared import read_corpus, text_blocks
 
 GROUP = 3
 WINNOW = 2
 #: Share of a template's fingerprints that a place needs to be aligned.
 MIN_SHARED = 0.1
-#: Words by which text and template may drift apart.
+#: Words by which text and template may drift apart, and one more for each hundred words of the template.
 BAND = 8
 #: Least share of a template's words that makes a finding.
 MIN_COVERAGE = 0.8
@@ -49,17 +50,31 @@ def winnow(groups: np.ndarray) -> np.ndarray:
     return np.unique([at + np.argmin(groups[at:at + WINNOW]) for at in range(windows)])
 
 
+def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether ``phrase`` stands in ``words`` without a gap."""
+    starts = np.flatnonzero(words[:max(len(words) - len(phrase) + 1, 0)] == phrase[0])
+    return any(np.array_equal(words[at:at + len(phrase)], phrase) for at in starts)
+
+
 class TemplateIndex:
-    """Inverted index from fingerprints to places in the templates."""
+    """Inverted index from fingerprints to places in the templates.
+
+    Word groups that a template repeats are left out, as they point to many places.
+    """
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         terms, counts, _, _ = located_terms([text.encode() for _, text in templates])
         self.words = np.split(terms, np.cumsum(counts)[:-1])
+        phrases = {name: [term_hashes([p.encode()])[0] for p in DECIDING.get(name, [])] for name in set(self.names)}
+        self.deciding = [[p for p in phrases[name] if holds(words, p)] for name, words in zip(self.names, self.words)]
         prints, offsets = [], []
         for words in self.words:
             groups, place = word_groups(words, np.array([len(words)]))
             chosen = winnow(groups)
+            values, times = np.unique(groups, return_counts=True)
+            once = times[np.searchsorted(values, groups[chosen])] == 1
+            chosen = chosen[once] if once.any() else chosen
             prints.append(groups[chosen])
             offsets.append(place[chosen])
         self.sizes = np.array([len(p) for p in prints])
@@ -67,6 +82,10 @@ class TemplateIndex:
         self.prints, self.offset = np.concatenate(prints)[order], np.concatenate(offsets)[order]
         self.template = np.repeat(np.arange(len(prints)), self.sizes)[order]
 
+    def decided(self, template: int, words: np.ndarray) -> bool:
+        """Whether ``words`` hold all that tells the template's licence from its relatives."""
+        return all(holds(words, phrase) for phrase in self.deciding[template])
+
     def candidates(self, prints: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(template, shared word, word where the template would begin) for each shared fingerprint."""
         low, high = np.searchsorted(self.prints, prints), np.searchsorted(self.prints, prints, "right")
@@ -79,11 +98,14 @@ class TemplateIndex:
 def align(template: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int, int]:
     """(matched words, first, end) of the best banded alignment of the whole template.
 
-    Text word i may stand for template word j if i - j lies in a band of
-    `BAND` words around ``diagonal``. A match earns 2, each word left out on either side costs 1
+    Text word i may stand for template word j if i - j lies in a band around
+    ``diagonal``, see `BAND`. A match earns 2, each word left out on either side costs 1
     between matches; the text around the alignment is free.
     """
-    low, width = diagonal - BAND // 4, BAND + 1
+    if diagonal >= 0 and np.array_equal(text[diagonal:diagonal + len(template)], template):
+        return len(template), diagonal, diagonal + len(template)
+    band = BAND + len(template) // 100
+    low, width = diagonal - band // 4, band + 1
     # One cell per shift: score, matches, first and end of the matched text.
     cells = [(0, 0, -1, -1)] * width
     best = (0, 0, -1, -1)
@@ -119,10 +141,13 @@ def _findings(index: TemplateIndex, terms: np.ndarray, counts: np.ndarray) -> It
     enough = np.diff(np.append(place, len(text))) >= MIN_SHARED * index.sizes[template[place]]
     found: dict[int, list[tuple[float, int, int, int, int]]] = {}
     for t, k, at in zip(*(x[place[enough]].tolist() for x in (text, template, begin))):
-        start = int(ends[t] - counts[t])
-        matched, first, end = align(index.words[k], terms[start:ends[t]], at - start)
-        coverage = matched / len(index.words[k])
-        if coverage >= MIN_COVERAGE:
+        start, size = int(ends[t] - counts[t]), len(index.words[k])
+        words, slack = terms[start:ends[t]], BAND + size // 100
+        if not index.decided(k, words[max(at - start - slack, 0):max(at - start + size + slack, 0)]):
+            continue
+        matched, first, end = align(index.words[k], words, at - start)
+        coverage = matched / size
+        if coverage >= MIN_COVERAGE and index.decided(k, words[first:end]):
             found.setdefault(t, []).append((coverage, matched, first, end, k))
     for t, spans in found.items():
         taken: list[tuple[int, int]] = []
