@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from vendora.llm import language
 from vendora.llm.language import identify, identify_job, train
 
 
@@ -30,6 +31,16 @@ def test_odd_texts(documents, model):
     assert not found[6].rejected or found[6].score > 0.2
 
 
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 5)
+    rows = [(f"das wetter und das haus {'abc'[i % 3]}", "de") for i in range(3000)] + [
+        (f"the weather and the house {'abcdefgh'[i % 8]}", "en") for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    sample = [r.lang for r in language._sample(labelled).collect()]
+    assert (sample.count("de"), sample.count("en")) == (3, 5)
+    assert train(labelled).languages == ["de", "en"]
+
+
 def test_without_labels(spark, documents):
     assert train(spark.createDataFrame([], "text string, lang string")) is None
     assert identify(documents(["a"]), None).first().lang_pred == "und"

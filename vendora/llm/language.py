@@ -9,7 +9,7 @@ is marked as rejected when even that one is further away than the language's
 own texts usually are.
 
 Inverse document frequencies count all labelled texts; only the clustering
-works on a sample, of about `SAMPLE_PER_LANGUAGE` texts per language.
+works on a sample, of up to `SAMPLE_PER_LANGUAGE` different texts per language.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import mix
@@ -127,11 +127,18 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def _sample(labelled: DataFrame) -> DataFrame:
-    """About `SAMPLE_PER_LANGUAGE` texts of each language, chosen by the hash of the text."""
-    share = store(labelled.groupBy("lang").count().select(
-        F.col("lang").alias("of"), (F.lit(float(SAMPLE_PER_LANGUAGE)) / F.col("count")).alias("share")), "language-shares")
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0 ** -53)
-    return labelled.join(share, F.col("lang") == F.col("of")).where(place < F.col("share")).select("lang", "text")
+    """(lang, hash, text): of each language's different texts the `SAMPLE_PER_LANGUAGE` with the smallest hashes."""
+    hashed = labelled.select("lang", F.xxhash64("text").alias("hash"), "text")
+    distinct = store(hashed.select("lang", "hash").distinct(), "text-hashes")
+    # About twice the sample is ranked, so that a large language does not go to one task whole.
+    share = store(distinct.groupBy(F.col("lang").alias("of")).agg(
+        (F.lit(2.0 * SAMPLE_PER_LANGUAGE) / F.count("*")).alias("share")), "language-shares")
+    height = F.col("hash") * F.lit(2.0 ** -64) + F.lit(0.5)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = store(distinct.join(share, F.col("lang") == F.col("of")).where(height <= F.col("share"))
+                   .withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
+                   .select("lang", "hash"), "language-sample")
+    return hashed.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
@@ -140,7 +147,7 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     seen, texts = document_frequencies(usable)
     if not texts:
         return None
-    sample = _sample(usable).toPandas()
+    sample = _sample(usable).toPandas().sort_values(["lang", "hash"])
     languages = sorted(sample["lang"].unique())
     idf = (np.log((1 + texts) / (1 + seen)) + 0.1).astype(np.float32)
     centroids, owner, least = [], [], []
