@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from vendora.llm import decontamination, simhash
+from vendora.llm import decontamination, quality_rules, simhash
 from vendora.llm.shared import read_corpus
 
 
@@ -31,5 +31,13 @@ def test_every_stage_takes_effect(spark, tiny):
         assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
 
 
+def test_rows_are_dropped_by_their_own_verdict(spark, documents):
+    good = [" ".join(f"{letter}{i}" for i in range(30)) for letter in "abcdef"]
+    docs = documents([(1, good[0]), (1, "short"), (None, "short"), (None, good[1]), *enumerate(good[2:], 2)])
+    assert sorted(r.text for r in quality_rules.drop_low_quality(docs).collect()) == good
+    items = spark.createDataFrame([(1, "short")], "item_id long, text string")
+    assert sorted(r.text for r in decontamination.drop_contaminated(docs, items).collect()) == good
+
+
 def test_run_over_odd_rows(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0

@@ -73,7 +73,14 @@ def test_one_document_of_each_group_stays(documents):
     docs = documents([(3, "a b c d"), (1, "A b c d"), (7, "x y z"), (None, "a b c d")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {1, 7, None}
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 7]
+
+
+def test_repeated_rows_and_rows_without_an_id_count_as_copies(documents):
+    docs = documents([(5, "a b c d"), (2, "a b c d"), (2, "a b c d"), (2, "A b c d"), (None, "x y z"), (None, "x y z"),
+                      (2, "other words here")])
+    kept = sorted((r.doc_id or 0, r.text.lower()) for r in drop_near_duplicates(docs.repartition(3)).collect())
+    assert kept == [(0, "x y z"), (2, "a b c d"), (2, "other words here")]
 
 
 def test_empty_table(documents):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import term_hashes
-from vendora.llm.shared import read_corpus, store, text_blocks, without
+from vendora.llm.shared import numbered, read_corpus, store, text_blocks, without
 
 WINDOW = 10
 #: Places by which a word may be off in a proximity match.
@@ -277,5 +277,6 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without an exact benchmark phrase. Rows without a doc_id stay."""
-    return without(docs, contamination(docs, items).where("n_hit > 0"))
+    """Documents without an exact benchmark phrase; every row is judged on its own."""
+    docs, row = numbered(docs)
+    return without(docs, contamination(docs, items, row).where("n_hit > 0"), row)

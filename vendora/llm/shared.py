@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendora.session import checkpoint_dir
 
@@ -43,14 +44,25 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids in ``dropped``; rows without a doc_id stay.
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number for each row, and the name of its column.
 
-    The ids are stored first: Spark then knows their size, and shuffles the
-    texts only if there are too many ids to send to every task.
+    Stored, as the numbers could differ each time they are computed.
     """
-    ids = store(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    row = "row_id"
+    while row in docs.columns:
+        row = f"_{row}"
+    return store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """`numbered` documents without the rows whose numbers are in ``dropped``, and without the numbers.
+
+    The numbers to drop are stored first: Spark then knows their size, and
+    shuffles the texts only if there are too many to send to every task.
+    """
+    rows = store(dropped.select(row), "dropped")
+    return docs.join(rows, row, "left_anti").select(*[c for c in docs.columns if c != row])
 
 
 def release_shuffles(spark: SparkSession) -> None:
