@@ -62,6 +62,15 @@ def test_proximity_match(spark, documents):
     assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {1, 3}
 
 
+def test_items_without_an_id_count(spark, documents):
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    items = spark.createDataFrame([(None, passage), (4, "one two three")], "item_id long, text string")
+    docs = documents([(1, f"so {passage}"), (2, "alpha beta"), (3, f"{passage} one two three")])
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in contamination(docs, items).collect()}
+    assert found == {1: (10, []), 2: (0, []), 3: (13, ["4"])}
+    assert contamination(docs, items.where("item_id is null")).where("n_hit = 10").count() == 2
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents([]), none).count() == 0

@@ -210,20 +210,19 @@ def _matches(index: DataFrame, q: _Queries) -> DataFrame:
             counts = np.array(row["counts"])
             first = np.cumsum(counts) - counts + GAP * np.arange(len(counts))
             doc = np.searchsorted(first, np.maximum(start, 0) + SLACK * ~exact, "right") - 1
-            near = of_documents(window, doc)
+            near, slots = of_documents(window, doc), np.unique(doc).tolist()
             window, start, doc = window[exact], start[exact], doc[exact]
             items = of_documents(window, doc)
             begin, end = _runs(start, start + q.size[window]) if len(start) else (start, start)
             runs: dict[int, list[dict]] = {}
             for d, s, e in zip((np.searchsorted(first, begin, "right") - 1).tolist(), begin.tolist(), end.tolist()):
                 runs.setdefault(d, []).append({"start": s, "end": e})
-            slots = sorted(near)
             yield pa.RecordBatch.from_arrays([
                 pa.array([row["shard"]] * len(slots), pa.string()), pa.array(slots, pa.int32()),
                 pa.array([runs.get(s, []) for s in slots],
                          pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                 pa.array([items.get(s, []) for s in slots], pa.list_(pa.string())),
-                pa.array([near[s] for s in slots], pa.list_(pa.string()))],
+                pa.array([near.get(s, []) for s in slots], pa.list_(pa.string()))],
                 ["shard", "slot", "runs", "items", "near"])
 
     return index.select("shard", "counts", "terms", "ends", "positions").mapInArrow(run, MATCH_SCHEMA)
