@@ -52,6 +52,13 @@ def test_text_longer_than_a_block(documents):
     assert sorted((r.doc_id, r.n_removed, r.n_spans) for r in found) == [(1, 0, 0), (2, 1000, 1)]
 
 
+def test_long_text_after_empty_ones(documents):
+    text = random.Random(4).randbytes(9 << 19).hex()
+    passage = text[(17 << 19) + 7:(17 << 19) + 1007]
+    found = remove_repeats(documents([(0, None), (1, ""), (2, text), (3, f"<{passage}>")]).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(0, 0), (1, 0), (2, 0), (3, 1000)]
+
+
 def test_repeated_rows_and_empty_table(documents):
     text = " ".join(f"word{i}" for i in range(60))
     found = remove_repeats(documents([(1, text), (1, text), (2, text)])).collect()

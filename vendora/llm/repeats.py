@@ -73,12 +73,13 @@ def _text_parts(block: pa.RecordBatch) -> Iterator[tuple[list[int], list[int], l
     """Rows (key, tag, offset, bytes) of a block; long texts come in overlapping parts."""
     texts = block.column("text").cast(pa.binary()).to_pylist()
     rows = list(zip(block.column("key").to_pylist(), block.column("tag").to_pylist(), [0] * len(texts), texts))
-    if len(rows) == 1:
-        key, tag, _, text = rows[0]
-        for at in range(0, max(len(text) - LENGTH + 1, 1), BLOCK_BYTES):
-            yield [key], [tag], [at], [text[at:at + BLOCK_BYTES + LENGTH - 1]]
-    else:
-        yield tuple(map(list, zip(*rows)))
+    short = [row for row in rows if len(row[-1]) <= BLOCK_BYTES]
+    if short:
+        yield tuple(map(list, zip(*short)))
+    for key, tag, _, text in rows:
+        if len(text) > BLOCK_BYTES:
+            for at in range(0, len(text) - LENGTH + 1, BLOCK_BYTES):
+                yield [key], [tag], [at], [text[at:at + BLOCK_BYTES + LENGTH - 1]]
 
 
 def _find_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,7 +85,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for row, size in enumerate(sizes):
-            if held and held + size > limit:
+            if row > start and held + size > limit:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
             held += size
