@@ -56,5 +56,10 @@ def test_files_hold_the_tokenizer_output(documents):
     assert sorted((tuple(r) for r in found), key=lambda r: r[1]) == plain(rows)
 
 
+def test_capital_control_marks_are_plain_text(documents):
+    rows = [(1, "end <|ENDOFTEXT|> A<|EndOfText|>b <|endoftext|> The END"), (2, "next")]
+    assert sorted((tuple(r) for r in tokens_round_trip(documents(rows), FILE).collect()), key=lambda r: r[1]) == plain(rows)
+
+
 def test_empty_table(documents):
     assert tokens_round_trip(documents([]), FILE).count() == 0

@@ -12,6 +12,7 @@ from any store.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 
@@ -47,6 +48,8 @@ class WordEncoder:
         normalizer = self.tokenizer.normalizer
         capitals = string.ascii_uppercase
         self.ignores_case = normalizer is not None and normalizer.normalize_str(capitals) == capitals.lower()
+        #: Added tokens are matched before case is folded, so words that hold one in any case stay as they are.
+        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.forget()
 
     def forget(self) -> None:
@@ -88,7 +91,10 @@ class WordEncoder:
         distinct = words.dictionary
         # Only for ASCII words, as other letters may join with an accent in one case alone.
         if self.ignores_case:
-            distinct = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct)
+            folded = pc.string_is_ascii(distinct)
+            if self.added:
+                folded = pc.and_not(folded, pc.match_substring_regex(distinct, self.added, ignore_case=True))
+            distinct = pc.if_else(folded, pc.ascii_lower(distinct), distinct)
         index = self._places(distinct)[words.indices.to_numpy()]
         size = self.ends[index + 1] - self.ends[index]
         total = np.append(0, np.cumsum(size))
