@@ -56,7 +56,7 @@ def test_plain_version(spark, documents):
 def test_small_steps(documents, monkeypatch):
     """Long texts are worked on in steps; the steps leave no trace."""
     monkeypatch.setattr(word_graph, "WORDS_AT_ONCE", 64)
-    monkeypatch.setattr(word_graph, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(word_graph, "BYTES_AT_ONCE", 100)
     monkeypatch.setattr(word_graph, "LONG_WORD", 4)
     import numpy as np
     import pyarrow as pa

@@ -5,9 +5,9 @@ its last 19. A word is removed if it lies in a window that also starts earlier:
 in a text with a smaller key, or further up in the same one.
 
 1. *Edges.* Edges next to each other that share their rarest 8-word gram
-   travel as one row, packed; rows meet by gram. Grams that occur once are
-   dropped, and sorting the other edges shows each edge's first occurrence,
-   its source.
+   travel as one row, packed, and rows meet by gram. Of rows with equal edges
+   the first is the source of the others. Where a gram has different rows,
+   single edges are sorted to find each edge's first occurrence, its source.
 2. *Compaction.* An occurrence and its source run side by side. Where one edge
    enters a node and one leaves it, the node vanishes; starts of the remaining
    paths are joined with their ends. A passage of any length is then one row.
@@ -26,19 +26,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import mix, prefix_sums, span_hashes
-from vendora.llm.shared import BLOCK_BYTES, read_corpus, release_shuffles, store, text_blocks
+from vendora.llm.shared import read_corpus, release_shuffles, store, text_blocks
 
 WINDOW = 20
 GRAM = 8
 #: Bytes kept of an edge's hash; its gram has a whole hash of its own.
 EDGE_BYTES = 6
-#: Words looked at in one step, and the longest word that is hashed together with others.
-WORDS_AT_ONCE = 1 << 18
+#: Words and bytes looked at in one step, and the longest word that is hashed together with others.
+WORDS_AT_ONCE = 1 << 17
+BYTES_AT_ONCE = 1 << 18
 LONG_WORD = 1 << 16
 NO_KEY = -(1 << 63)
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -61,7 +63,7 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     for i in np.flatnonzero(long):
         out[i] = xxhash.xxh64_intdigest(data[start[i]:end[i]])
     short = np.flatnonzero(~long)
-    parts = np.searchsorted(start[short], np.arange(0, len(data), BLOCK_BYTES)[1:])
+    parts = np.searchsorted(start[short], np.arange(0, len(data), BYTES_AT_ONCE)[1:])
     for rows in np.split(short, np.unique(parts)):
         # Words between long ones are hashed one by one with their neighbours, never across a long word.
         for run in np.split(rows, np.flatnonzero(np.diff(rows) > 1) + 1):
@@ -157,78 +159,67 @@ def find_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             }) | {"edges": _packed(edge[once], first)})
 
 
-def _with_next(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, int]]:
-    """Tables of sorted rows that overlap by one row, and the number of rows that are seen for the first time."""
-    held = None
-    for batch in batches:
-        if batch.num_rows:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            yield table, batch.num_rows
-            held = table.slice(table.num_rows - 1).to_batches()[0]
+def _firsts(rows: pa.Table, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """First row of each run of equal rows, which of the others lie elsewhere, and their places with the first as source."""
+    first = _runs(*same)
+    places = np.stack([rows[c].to_numpy() for c in PLACE])
+    of = places[:, np.repeat(first, np.diff(np.append(first, rows.num_rows)))]
+    later = (places != of).any(axis=0)
+    return first, later, dict(zip([*PLACE, *SOURCE], [*places[:, later], *of[:, later]]))
+
+
+def _single_edges(rows: pa.Table) -> pa.RecordBatch:
+    packed = rows["edges"].to_pylist()
+    count = np.array([len(b) // EDGE_BYTES for b in packed], np.int64)
+    row = np.repeat(np.arange(len(count)), count)
+    wide = np.zeros((len(row), 8), np.uint8)
+    wide[:, :EDGE_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, EDGE_BYTES)
+    edge = mix(rows["gram"].to_numpy().view(np.uint64)[row] ^ mix(wide.view("<u8").ravel()))
+    columns = {c: rows[c].to_numpy()[row] for c in PATH}
+    columns["at"] = columns["at"] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    return pa.RecordBatch.from_pydict(_longs({"edge": edge.view(np.int64), **columns}))
 
 
 def shared_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Single edges of the rows, sorted by gram, whose gram has other rows too; paths pass unchanged."""
-    def single(table: pa.Table) -> pa.RecordBatch:
-        n, at = table["n"].to_numpy(), table["at"].to_numpy()
-        packed = table["edges"].combine_chunks()
-        size = packed.fill_null(b"").to_pylist()
-        count = np.array([len(b) // EDGE_BYTES for b in size], np.int64)
-        wide = np.zeros((count.sum(), 8), np.uint8)
-        wide[:, :EDGE_BYTES] = np.frombuffer(b"".join(size), np.uint8).reshape(-1, EDGE_BYTES)
-        copies = np.where(n > 0, 1, count)
-        row = np.repeat(np.arange(len(n)), copies)
-        gram = table["gram"].to_numpy().view(np.uint64)[row]
-        edge = gram.copy()
-        edge[n[row] == 0] = mix(gram[n[row] == 0] ^ mix(wide.view("<u8").ravel()))
-        step = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-        return pa.RecordBatch.from_pydict(_longs({"edge": edge.view(np.int64), "key": table["key"].to_numpy()[row],
-                                                  "tag": table["tag"].to_numpy()[row], "at": at[row] + step, "n": n[row],
-                                                  **{c: table[c].to_numpy()[row] for c in SOURCE}}))
-
-    last, known = None, False
-    for table, new in _with_next(batches):
-        gram = table["gram"].to_numpy()
-        same = gram[1:] == gram[:-1]
-        before = np.append(known if new < len(gram) else False, same)
-        keep = (before | np.append(same, False) | (table["n"].to_numpy() > 0))[:-1]
-        yield single(table.slice(0, len(gram) - 1).filter(pa.array(keep)))
-        last, known = table.slice(len(gram) - 1), bool(before[-1])
-    if last is not None and (known or last["n"][0].as_py() > 0):
-        yield single(last)
+    """Rows sorted by (gram, edges, place) become paths, where all edges occur earlier, or single edges.
+
+    Only the first row with certain edges is taken apart, and only if its gram has other edges too.
+    """
+    held, known = None, False
+    for batch in batches:
+        n = batch.column("n").to_numpy()
+        found = batch.filter(pa.array(n > 0))
+        yield pa.RecordBatch.from_arrays([found.column(c) for c in ("gram", *PATH)], ["edge", *PATH])
+        batch = batch.filter(pa.array(n == 0))
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        gram, edges = rows["gram"].to_numpy(), rows["edges"].chunk(0)
+        differs = pc.not_equal(edges[1:], edges[:-1]).to_numpy(zero_copy_only=False)
+        first, later, places = _firsts(rows, gram, np.cumsum(np.append(False, differs)))
+        size = pc.binary_length(edges).to_numpy()[later] // EDGE_BYTES
+        yield pa.RecordBatch.from_pydict(_longs({"edge": gram[later], **{c: places.get(c, size) for c in PATH}}))
+        same = gram[first[1:]] == gram[first[:-1]]
+        before = np.append(known, same)
+        shared = (before | np.append(same, False))[:-1]
+        yield _single_edges(rows.take(pa.array(first[:-1][shared])))
+        held, known = rows.slice(first[-1], 1).to_batches()[0], bool(before[-1])
+    if known:
+        yield _single_edges(pa.Table.from_batches([held]))
 
 
 def later_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of edges sorted by (edge, place), all but each one's first place, with that place as the source."""
-    edge, source = None, None
+    """Of single edges sorted by (edge, place), all but each one's first place, with that place as the source."""
+    held = None
     for batch in batches:
         n = batch.column("n").to_numpy()
         yield batch.filter(pa.array(n > 0)).select(PATH)
-        rows = np.stack([batch.column(c).to_numpy()[n == 0] for c in ("edge", *PLACE)])
-        if not rows.shape[1]:
-            continue
-        if edge is not None:
-            rows = np.concatenate([np.append(edge, source)[:, None], rows], axis=1)
-        first = _runs(rows[0])
-        of = rows[1:, np.repeat(first, np.diff(np.append(first, rows.shape[1])))]
-        later = (rows[1:] != of).any(axis=0)
-        edge, source = rows[0, -1], of[:, -1]
-        yield pa.RecordBatch.from_pydict(_longs({**dict(zip(PLACE, rows[1:, later])), "n": np.ones(later.sum()),
-                                                 **dict(zip(SOURCE, of[:, later]))}))
-
-
-def joined_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join edges that follow each other, in text and source alike; rows are sorted by line and place."""
-    for batch in batches:
+        batch = batch.filter(pa.array(n == 0))
         if batch.num_rows:
-            key, tag, at, n, *source = (c.to_numpy() for c in batch.columns)
-            end = at + n
-            touches = np.append(-1, end[:-1]) == at
-            first = np.union1d(_runs(key, tag, source[0], source[1], source[2] - at), np.flatnonzero(~touches))
-            last = np.append(first[1:], len(at)) - 1
-            yield pa.RecordBatch.from_pydict(_longs({"key": key[first], "tag": tag[first], "at": at[first],
-                                                     "n": end[last] - at[first],
-                                                     **{c: s[first] for c, s in zip(SOURCE, source)}}))
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            first, later, places = _firsts(rows, rows["edge"].to_numpy())
+            yield pa.RecordBatch.from_pydict(_longs({c: places.get(c, np.ones(later.sum())) for c in PATH}))
+            held = rows.slice(first[-1], 1).to_batches()[0]
 
 
 def compact(paths: DataFrame) -> DataFrame:
@@ -260,11 +251,10 @@ def repeated_paths(texts: DataFrame) -> DataFrame:
     ``texts`` has the columns key, tag and text; places count words from 0.
     """
     found = (texts.mapInArrow(find_edges, f"gram long, {PATH_SCHEMA}, edges binary")
-             .repartition("gram").sortWithinPartitions("gram").mapInArrow(shared_edges, f"edge long, {PATH_SCHEMA}")
-             .sortWithinPartitions("edge", *PLACE).mapInArrow(later_edges, PATH_SCHEMA)
-             .sortWithinPartitions("key", "tag", "source_key", "source_tag", F.col("source_at") - F.col("at"), "at")
-             .mapInArrow(joined_edges, PATH_SCHEMA))
-    return store(compact(store(found, "path-pieces")), "paths")
+             .repartition("gram").sortWithinPartitions("gram", "edges", *PLACE)
+             .mapInArrow(shared_edges, f"edge long, {PATH_SCHEMA}")
+             .sortWithinPartitions("edge", *PLACE).mapInArrow(later_edges, PATH_SCHEMA))
+    return store(compact(found), "paths")
 
 
 def _kept_digest(text: bytes, start: np.ndarray, end: np.ndarray, kept: np.ndarray) -> str:
