@@ -144,8 +144,10 @@ def find_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             s = source[again]
             first = _runs(text[again], text[s], again - np.arange(len(again)), s - again)
             place = again[first]
+            # Paths need not meet; an own value for each place spreads them evenly.
+            spread = mix(edge[place] + mix(keys[text[place]].view(np.uint64)) + place.astype(np.uint64))
             yield pa.RecordBatch.from_pydict(_longs({
-                "gram": edge[place].view(np.int64), "key": keys[text[place]], "tag": tags[text[place]], "at": at[place],
+                "gram": spread.view(np.int64), "key": keys[text[place]], "tag": tags[text[place]], "at": at[place],
                 "n": np.diff(np.append(first, len(again))), "source_key": keys[text[s[first]]],
                 "source_tag": tags[text[s[first]]], "source_at": at[s[first]],
             }) | {"edges": pa.nulls(len(first), pa.binary())})
