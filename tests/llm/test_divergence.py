@@ -58,7 +58,7 @@ def test_plain_version(spark, monkeypatch):
     rows = corpus()
     assert sorted(map(tuple, source_divergence(frame(spark, rows)).collect())) == plain(rows)
     # Several rounds of small shards, and counters that are emptied all the time.
-    for name, value in (("TERMS_PER_ROUND", 100), ("TERMS_PER_SHARD", 30), ("COUNTERS_AT_ONCE", 50)):
+    for name, value in (("TERMS_PER_ROUND", 100), ("TERMS_PER_SHARD", 30), ("TOKENS_AT_ONCE", 50), ("BYTES_AT_ONCE", 9)):
         monkeypatch.setattr(divergence, name, value)
     assert sorted(map(tuple, source_divergence(frame(spark, rows).repartition(3)).collect())) == plain(rows)
 
@@ -67,9 +67,13 @@ def test_perfect_hash():
     draw = np.random.default_rng(1)
     hashes = np.unique(draw.integers(0, 1 << 63, 3000, np.int64)).view(np.uint64)
     part = np.mod(hashes.view(np.int64), 3)
-    table = PerfectHashes([("en", i, hashes[part == i]) for i in range(3)], {"en": 3})
-    assert sorted(table.slots("en", hashes).tolist()) == list(range(len(hashes)))
-    assert not len(table.slots("en", hashes + np.uint64(1))) and not len(table.slots("fr", hashes))
+    table = PerfectHashes([("en", i, hashes[part == i]) for i in range(3)], {"de": 1, "en": 3})
+    lang = np.full(len(hashes), table.lang["en"])
+    row, slot = table.slots(lang, hashes)
+    assert sorted(row.tolist()) == sorted(slot.tolist()) == list(range(len(hashes)))
+    for other in (lang - 1, lang * 0 - 1):
+        assert not len(table.slots(other, hashes)[0])
+    assert not len(table.slots(lang, hashes + np.uint64(1))[0])
 
 
 def test_shares_of_large_counts():

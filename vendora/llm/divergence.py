@@ -5,8 +5,8 @@
 2. The kept terms are dealt to shards. Each shard gets a minimal perfect hash:
    every term has a slot of its own, and the hash stored there tells unknown
    terms apart. Shards are broadcast, at most `TERMS_PER_ROUND` terms at once.
-3. A second pass looks up every word of the corpus and counts it in its
-   group's slot. Vocabularies beyond one round take further passes.
+3. A second pass looks up every word of the corpus; the slots of each group
+   are counted. Vocabularies beyond one round take further passes.
 4. The counts of all sources in one shard form a small matrix, from which all
    pairs of sources are compared, and each source with its whole language.
 
@@ -17,7 +17,7 @@ up its own. A source that holds much of the corpus adds no more rows than others
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,40 +40,44 @@ TERMS_PER_SHARD = 1 << 12
 MATRIX = 1 << 21
 BYTES_AT_ONCE = 1 << 19
 DISTINCT_AT_ONCE = 1 << 17
-COUNTERS_AT_ONCE = 1 << 23
+TOKENS_AT_ONCE = 1 << 21
 EMPTY = 0xFFFF
 COUNT_SCHEMA = "lang string, part int, source string, slots binary, counts binary"
 
 
 def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, term, n): documents with the term, added up within the task as far as memory is bounded."""
-    def found() -> pa.RecordBatch:
-        keys = list(zip(*counts)) or [(), ()]
-        return pa.RecordBatch.from_pydict({"lang": pa.array(keys[0], pa.string()), "term": pa.array(keys[1], pa.string()),
-                                           "n": pa.array(list(counts.values()), pa.int64())})
-
-    counts: Counter = Counter()
+    def found() -> Iterator[pa.RecordBatch]:
+        for lang, terms in counts.items():
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(terms), pa.string()),
+                                              "term": pa.array(list(terms), pa.string()),
+                                              "n": pa.array(list(terms.values()), pa.int64())})
+        counts.clear()
+
+    counts: dict[str, Counter] = defaultdict(Counter)
     for block in text_blocks(batches, "text"):
         for lang, text in zip(block.column("lang").to_pylist(), block.column("text").to_pylist()):
-            terms = {m[0] for m in TERM.finditer(text)} if len(text) > BYTES_AT_ONCE else set(TERM.findall(text))
-            counts.update((lang, t) for t in {t.encode().lower().decode() for t in terms})
-            if len(counts) > DISTINCT_AT_ONCE:
-                yield found()
-                counts.clear()
-    yield found()
+            text = text.encode().lower().decode()
+            counts[lang].update({m[0] for m in TERM.finditer(text)} if len(text) > BYTES_AT_ONCE else set(TERM.findall(text)))
+        if sum(map(len, counts.values())) > DISTINCT_AT_ONCE:
+            yield from found()
+    yield from found()
 
 
-def term_hashes(text: bytes) -> Iterator[np.ndarray]:
-    """Hashes of a text's terms with A-Z lower-cased; long texts come in steps that end between terms."""
-    data = np.frombuffer(text, np.uint8)
+def located_hashes(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all terms with A-Z lower-cased, and the text of each; long texts come in steps that end between terms."""
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    stops = np.cumsum([len(t) + 1 for t in texts])
     at = 0
     while at < len(data):
         end = at + BYTES_AT_ONCE
-        while end < len(data) and TERM_BYTES[data[end]]:
-            end += 1
+        while end < len(data) and TERM_BYTES[data[end:end + BYTES_AT_ONCE]].all():
+            end += BYTES_AT_ONCE
+        end += int(np.argmin(TERM_BYTES[data[end:end + BYTES_AT_ONCE]])) if end < len(data) else 0
         part = data[at:end]
         edges = np.flatnonzero(np.diff(TERM_BYTES[part], prepend=False, append=False))
-        yield span_hashes(prefix_sums(part, FOLDED), edges[::2], edges[1::2])
+        yield (span_hashes(prefix_sums(part, FOLDED), edges[::2], edges[1::2]),
+               np.searchsorted(stops, at + edges[::2], "right"))
         at = end
 
 
@@ -98,18 +102,19 @@ def perfect_hash(hashes: np.ndarray) -> list[np.ndarray]:
 class PerfectHashes:
     """The perfect hashes of many shards, looked up side by side.
 
-    ``shards`` holds (lang, part, hashes) in order of language; each language's slots follow each other.
+    ``shards`` holds (lang, part, hashes); ``parts`` the number of parts of each language.
     """
 
     def __init__(self, shards: list[tuple[str, int, np.ndarray]], parts: dict[str, int]):
-        self.parts = parts
         self.keys = np.concatenate([h for *_, h in shards])
         self.base = np.cumsum([0] + [len(h) for *_, h in shards])
         self.names = [(lang, part) for lang, part, _ in shards]
-        #: Shard number of each part of a language, or -1 if it is not in this round.
-        self.shard = {lang: np.full(n, -1) for lang, n in parts.items()}
-        for number, (lang, part, _) in enumerate(shards):
-            self.shard[lang][part] = number
+        #: Number and first part of each language, and the shard of each part, or -1 if it is not in this round.
+        self.lang = {lang: i for i, lang in enumerate(parts)}
+        self.parts = np.array(list(parts.values()))
+        self.first = np.cumsum(self.parts) - self.parts
+        self.shard = np.full(self.parts.sum(), -1)
+        self.shard[[self.first[self.lang[lang]] + part for lang, part in self.names]] = np.arange(len(shards))
         built = [perfect_hash(h) for *_, h in shards]
         self.levels = []
         for level in range(max(map(len, built))):
@@ -117,22 +122,24 @@ class PerfectHashes:
             sizes = np.array([len(t) for t in tables])
             self.levels.append((np.concatenate(tables), np.cumsum(sizes) - sizes, sizes))
 
-    def slots(self, lang: str, hashes: np.ndarray) -> np.ndarray:
-        """The slots of all hashes that are kept terms of a language."""
-        if lang not in self.parts:
-            return np.zeros(0, np.int64)
-        shard = self.shard[lang][np.mod(hashes.view(np.int64), self.parts[lang])]
-        hashes, shard = hashes[shard >= 0], shard[shard >= 0]
-        found = []
+    def slots(self, lang: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are kept terms of the language beside them, and their slots. Unknown languages are -1."""
+        row = np.flatnonzero(lang >= 0)
+        shard = self.shard[self.first[lang[row]] + np.mod(hashes[row].view(np.int64), self.parts[lang[row]])]
+        row, shard = row[shard >= 0], shard[shard >= 0]
+        rows, slots = [], []
         for level, (table, start, size) in enumerate(self.levels):
-            more = size[shard] > 0
-            hashes, shard = hashes[more], shard[more]
-            slot = table[start[shard] + _position(hashes, level, size[shard])]
+            size = size[shard]
+            if not size.all():
+                row, shard, size = row[size > 0], shard[size > 0], size[size > 0]
+            slot = table[start[shard] + _position(hashes[row], level, size)]
             hit = slot != EMPTY
             at = self.base[shard[hit]] + slot[hit]
-            found.append(at[self.keys[at] == hashes[hit]])
-            hashes, shard = hashes[~hit], shard[~hit]
-        return np.concatenate(found)
+            known = self.keys[at] == hashes[row[hit]]
+            rows.append(row[hit][known])
+            slots.append(at[known])
+            row, shard = row[~hit], shard[~hit]
+        return np.concatenate(rows), np.concatenate(slots)
 
 
 def _recount(texts: DataFrame, hashes: PerfectHashes) -> DataFrame:
@@ -141,34 +148,31 @@ def _recount(texts: DataFrame, hashes: PerfectHashes) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        span = {}
-        for number, (lang, _) in enumerate(table.names):
-            low, _ = span.get(lang, (number, number))
-            span[lang] = (low, number + 1)
-        counters: dict[tuple[str, str], np.ndarray] = {}
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for (lang, source), counts in counters.items():
-                low, high = span[lang]
-                slot = np.flatnonzero(counts)
-                cuts = np.searchsorted(slot, table.base[low:high + 1] - table.base[low])
-                rows = [(lang, table.names[low + i][1], source, (slot[a:b] - (table.base[low + i] - table.base[low])).astype("<u2").tobytes(),
-                         counts[slot[a:b]].astype("<u4").tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                yield _counted(rows)
-            counters.clear()
+        width = table.base[-1]
+        groups: dict[tuple[str, str], int] = {}
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            place, count = np.unique(np.concatenate(held), return_counts=True)
+            group, slot = np.divmod(place, width)
+            shard = np.searchsorted(table.base, slot, "right") - 1
+            first = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
+            slot, count, names = (slot - table.base[shard]).astype("<u2"), count.astype("<u4"), list(groups)
+            return _counted([(*table.names[shard[a]], names[group[a]][1], slot[a:b].tobytes(), count[a:b].tobytes())
+                             for a, b in zip(first, np.append(first[1:], len(place)))])
 
         for block in text_blocks(batches, "text"):
-            for lang, source, text in zip(*(block.column(c).to_pylist() for c in ("lang", "source", "text"))):
-                if lang not in span:
-                    continue
-                low, high = (table.base[i] for i in span[lang])
-                if (lang, source) not in counters:
-                    if sum(map(len, counters.values())) + high - low > COUNTERS_AT_ONCE:
-                        yield from flush()
-                    counters[lang, source] = np.zeros(high - low, np.uint32)
-                for terms in term_hashes(text.encode()):
-                    np.add.at(counters[lang, source], table.slots(lang, terms) - low, 1)
-        yield from flush()
+            keys = list(zip(block.column("lang").to_pylist(), block.column("source").to_pylist()))
+            group = np.array([groups.setdefault(key, len(groups)) for key in keys])
+            lang = np.array([table.lang.get(key[0], -1) for key in keys])
+            for hashes, text in located_hashes(block.column("text").cast(pa.binary()).to_pylist()):
+                row, slot = table.slots(lang[text], hashes)
+                held.append(group[text[row]] * width + slot)
+            if sum(map(len, held)) > TOKENS_AT_ONCE:
+                yield flush()
+                held.clear()
+        if held:
+            yield flush()
 
     return texts.mapInArrow(run, COUNT_SCHEMA)
 
@@ -238,8 +242,9 @@ def compare_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [next(term_hashes(t.encode())).view(np.int64)[0] for t in batch.column("term").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], ["lang", "term", "hash"])
+        found = [hashes for hashes, _ in located_hashes(batch.column("term").cast(pa.binary()).to_pylist())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found).view(np.int64))],
+                                         ["lang", "term", "hash"])
 
 
 def _rounds(shards: DataFrame, parts: dict[str, int]) -> Iterator[PerfectHashes]:
@@ -278,9 +283,9 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     most = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
     shard_size = max(1, min(TERMS_PER_SHARD, MATRIX // most))
     # One row for each language.
-    terms = {r.lang: r.n for r in kept.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    parts = {name: -(-n // shard_size) for name, n in terms.items()}
-    sizes = docs.sparkSession.createDataFrame([(k, parts[k], n) for k, n in terms.items()], "lang string, parts int, kept long")
+    sizes = store(kept.groupBy("lang").agg(F.count("*").alias("kept"), F.ceil(F.count("*") / shard_size).alias("parts")),
+                  "vocabulary-sizes")
+    parts = {r.lang: r.parts for r in sizes.collect()}
     shards = store(kept.join(sizes, "lang").withColumn("part", F.pmod("hash", "parts").cast("int"))
                    .groupBy("lang", "part", "kept").agg(F.collect_list(F.struct("hash", "term")).alias("t"))
                    .select("lang", "part", "kept", F.col("t.hash").alias("hashes"), F.col("t.term").alias("terms")), "shards")
@@ -302,8 +307,9 @@ def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ranked(groups: DataFrame, shards: DataFrame, counts: DataFrame) -> DataFrame:
     totals = (counts.select("lang", "source", "counts").mapInArrow(_totals, "lang string, source string, n long")
               .groupBy("lang", "source").agg(F.sum("n").alias("n")))
-    sources = (groups.join(totals, ["lang", "source"], "left").groupBy("lang")
-               .agg(F.collect_list(F.struct("source", F.coalesce("n", F.lit(0)).alias("n"))).alias("groups")))
+    sources = store(groups.join(totals, ["lang", "source"], "left").groupBy("lang")
+                    .agg(F.collect_list(F.struct("source", F.coalesce("n", F.lit(0)).alias("n"))).alias("groups")),
+                    "source-totals")
     found = counts.groupBy("lang", "part").agg(F.collect_list(F.struct("source", "slots", "counts")).alias("found"))
     compared = store(shards.join(found, ["lang", "part"]).join(sources, "lang")
                      .select("lang", "terms", "found", "groups", "kept")
