@@ -1,13 +1,13 @@
 import itertools
 import math
-from itertools import islice
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vendora.plans import boosting
 from vendora.plans import explain as ex
+from vendora.plans.trees import NODE_SCHEMA, TreeParams, apply_trees, fit_trees
 
 NAMES = ("a", "b", "c", "d")
 
@@ -21,11 +21,13 @@ def small_model(spark):
         a, b, c, d = (float(v) for v in rng.integers(0, 10, 4))
         rows.append((i, a, b, c, d, 3.0 * (a > 4) + 2.0 * (b > 6) * (a > 2) + 0.1 * c))
     df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, label double")
-    x = np.array([r[1:5] for r in rows])
-    params = boosting.BoostParams(step=0.3, depth=3, leaves=8, feature_share=1.0)
-    model = list(islice(boosting.boost(x, np.array([r[5] for r in rows]), params), 7))
-    nodes = [(t, n, *node) for t, tree in enumerate(model) for n, node in enumerate(tree)]
-    return model, df, nodes, ex.leaf_paths(nodes, len(NAMES))
+    labelled = df.withColumns({"target": F.lit("y"), "fold": F.lit(0), "role": F.lit("train"), "y": F.col("label")})
+    path = tempfile.mkdtemp(prefix="vendora-test-") + "/trees"
+    fit_trees(labelled, path, 7, TreeParams(step=0.3, depth=3, feature_share=1.0), NAMES)
+    predicted = {r.id: r.model for r in apply_trees(labelled, path, NAMES).collect()}
+    columns = [c.split()[0] for c in NODE_SCHEMA.split(", ")]
+    nodes = [tuple(r) for r in spark.read.parquet(f"{path}/nodes").select(*columns).collect()]
+    return predicted, df, nodes, ex.leaf_paths(nodes, len(NAMES))
 
 
 def _tree_value(tree, node, subset, x):
@@ -67,11 +69,9 @@ def test_matches_brute_force_shapley(small_model):
 
 
 def test_attributions_add_up_to_prediction(small_model):
-    model, df, _, paths = small_model
+    predicted, df, _, paths = small_model
     att = ex.attribution_frame(df, paths, ["id"], names=NAMES)
     sums = att.groupBy("id").agg(F.sum("phi").alias("phi"))
-    x = np.array([[r[n] for n in NAMES] for r in df.orderBy("id").collect()])
-    predicted = sum(boosting.apply_tree(tree, x) for tree in model)
     rows = sums.collect()
     assert len(rows) == 300
     base = paths.expected_value()
@@ -90,7 +90,7 @@ def test_unused_feature_gets_nothing(small_model):
 
 def test_split_counts(spark, small_model):
     _, _, nodes, _ = small_model
-    counts = ex.split_counts(spark.createDataFrame(nodes, boosting.NODE_SCHEMA), names=NAMES).collect()
+    counts = ex.split_counts(spark.createDataFrame(nodes, NODE_SCHEMA), names=NAMES).collect()
     assert sum(r.splits for r in counts) == sum(1 for r in nodes if r[2] >= 0)
     assert [r.feature_name for r in sorted(counts, key=lambda r: r.feature)] == list(NAMES)
 

@@ -32,13 +32,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.plans.boosting import BoostParams
-from vendora.plans.features import FEATURE_COLUMNS, TRAIN_START, training_rows
-from vendora.plans.marts import daily_series
-from vendora.plans.models import final_rounds, finance_rows, fold_features, tree_nodes, whole_window
-from vendora.plans.timeseries import TARGETS, long_series
-from vendora.session import cut_lineage
-from vendora.sources.tables import load_tables
+from vendora.plans.features import FEATURE_COLUMNS
+from vendora.plans.models import Forecasters, fold_features, shop_forecasters, whole_window
+from vendora.plans.timeseries import TARGETS
+from vendora.plans.trees import TreeParams
 
 TOP_K = 15
 ROW_BLOCK = 256
@@ -190,34 +187,25 @@ def attribution_ranking(attributions: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.orderBy(F.desc("mean_abs_phi"), "feature").limit(k)
 
 
-def explain_model(nodes: DataFrame, rounds: int, params: BoostParams | None = None) -> LeafPaths:
+def explain_model(nodes: DataFrame, rounds: int, params: TreeParams = TreeParams()) -> LeafPaths:
     """The leaf games of one model; its size is bounded by its parameters."""
-    bound = (rounds + 1) * (2 * (params or BoostParams()).leaves - 1)
+    bound = (rounds + 1) * (2 ** (params.depth + 1) - 1)
     columns = ("tree", "node", "left", "right", "feature", "threshold", "value", "count")
     return leaf_paths(nodes.select(*columns).limit(bound + 1).collect(), len(FEATURE_COLUMNS), bound)
 
 
-def _final_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    """Node tables and training features of the whole-window models, and their rounds."""
-    rounds = final_rounds(cut_lineage(finance_rows(spark, data_dir)))
-    series = training_rows(long_series(daily_series(load_tables(spark, data_dir)["daily_revenue"])), TRAIN_START)
-    features = fold_features(whole_window(series))
-    return cut_lineage(tree_nodes(features, rounds=rounds)), features, rounds
-
-
-def revenue_attributions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+def revenue_attributions(fitted: Forecasters) -> tuple[DataFrame, float]:
     """Attributions of the whole-window revenue tree model, in money, and
     the model's expected value in money."""
-    nodes, features, rounds = _final_fit(spark, data_dir)
-    paths = explain_model(nodes.where(F.col("target") == "revenue"), rounds)
-    rows = features.where((F.col("target") == "revenue") & F.col("y").isNotNull())
+    paths = explain_model(fitted.nodes().where("target = 'revenue'"), fitted.final_rounds(), fitted.trees)
+    rows = fold_features(whole_window(fitted.series)).where("target = 'revenue' and y is not null")
     return attribution_frame(rows, paths, ["date"]), paths.expected_value()
 
 
 # --- jobs -----------------------------------------------------------------
 
 def feature_attributions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_attributions(spark, data_dir)[0]
+    return revenue_attributions(shop_forecasters(spark, data_dir))[0]
 
 
 def attribution_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +215,7 @@ def attribution_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_importance_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Split counts of the revenue and cogs models side by side, top k by
     revenue."""
-    nodes, _, _ = _final_fit(spark, data_dir)
+    nodes = shop_forecasters(spark, data_dir).nodes()
     counts = {t: split_counts(nodes.where(F.col("target") == t)) for t in TARGETS}
     out = counts["revenue"].select("feature", "feature_name", F.col("splits").alias("revenue_splits"))
     for t in TARGETS:

@@ -9,6 +9,7 @@ cluster names in ``spark.checkpoint.dir``; jobs that cut lineage use it.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``, which outlives the session; without one, the session's own folder."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+
+
+def written(df):
+    """``df`` as a table in the checkpoint folder; unlike after a checkpoint, its plan starts afresh."""
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise ``df`` reliably in the checkpoint folder and return it.
 
