@@ -95,8 +95,9 @@ def order_facts(shop_orders: DataFrame, order_items: DataFrame, products: DataFr
     """Order mart: every distinct order with its summed line revenue and gross
     profit, return count and refunds (0 when absent) and outcome flags."""
     per_order_lines = order_totals(order_items, products)
+    # Copies of a return name the same order; with it in the key, tables stored by order stay where they are.
     per_order_returns = (one_per_key(order_returns.select("return_id", "order_id", "refund_amount"),
-                                     ["return_id"])
+                                     ["order_id", "return_id"])
                          .groupBy("order_id")
                          .agg(F.count(F.lit(1)).alias("return_lines"),
                               F.sum("refund_amount").alias("refund_amount")))
