@@ -38,3 +38,11 @@ def test_odd_rows(documents):
     assert mixed.columns[-1] == "_copy" and mixed.count() > 0
     assert mix_sources(documents([])).count() == 0
     assert mix_sources(documents([(1, None)])).count() == 0
+
+
+def test_high_rates(spark, documents):
+    """A small source with a large weight: its one document is repeated about 100,000 times."""
+    docs = documents(["a" * 100_000], source="big").union(documents([(7, "b")], source="small"))
+    mixed = mix_sources(docs, {"big": 1.0, "small": 1.0}, scale=2.0)
+    copies = mixed.where("source = 'small'").count()
+    assert abs(copies - 100_000) < 2_500

@@ -40,6 +40,10 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, expon
     return weighed.select("source", (F.col("weight") * F.lit(per_weight) / F.col("size")).alias("rate"))
 
 
+#: Mean of a single draw at most.
+MAX_MEAN = 30
+
+
 def poisson_distribution(rate: Column) -> Column:
     """Distribution function of a Poisson variable at 0, 1, 2, ... until it reaches 1 in doubles."""
     last = F.ceil(rate + 12 * F.sqrt(rate) + 30).cast("int")
@@ -54,6 +58,11 @@ def poisson_distribution(rate: Column) -> Column:
                   ).otherwise(F.array(F.lit(1.0)))
 
 
+def draw_count(rate: Column) -> Column:
+    """Into how many draws of a bounded mean a number of copies is split; their sum has the same distribution."""
+    return F.greatest(F.ceil(rate / MAX_MEAN), F.lit(1)).cast("int")
+
+
 def uniform(seed: int, *columns: Column) -> Column:
     """A number in [0, 1) from a hash of the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0 ** -53)
@@ -75,10 +84,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
         copy = f"_{copy}"
     rates = source_rates(docs, weights, exponent, source, text, scale)
     # Stored, so that Spark knows its size and need not shuffle the texts to join it.
-    draws = store(rates.select(F.col("source").alias("of"), poisson_distribution(F.col("rate")).alias("distribution")),
-                  "source-rates")
+    draws = store(rates.select(F.col("source").alias("of"), draw_count(F.col("rate")).alias("draws"), poisson_distribution(
+        F.col("rate") / draw_count(F.col("rate"))).alias("distribution")), "source-rates")
     identity = (F.col(f"row.{key}"), F.xxhash64(F.col(f"row.{text}")))
-    copies = F.size(F.filter("distribution", lambda p: p <= F.col("u")))
+
+    def drawn(number: Column) -> Column:
+        return F.size(F.filter("distribution", lambda p: p <= uniform(seed, *identity, number)))
+
+    first = F.size(F.filter("distribution", lambda p: p <= F.col("u")))
+    copies = first + F.when(F.col("draws") > 1, F.aggregate(
+        F.sequence(F.lit(2), F.col("draws")), F.lit(0), lambda total, number: total + drawn(number))).otherwise(0)
     return (docs.select(F.struct("*").alias("row"))
             .join(draws, F.col(f"row.{source}").cast("string").eqNullSafe(F.col("of")))
             .withColumn("u", uniform(seed, *identity))
