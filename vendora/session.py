@@ -75,9 +75,14 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for new files in the checkpoint folder, never used before."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def written(df):
     """``df`` as a table in the checkpoint folder; unlike after a checkpoint, its plan starts afresh."""
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
