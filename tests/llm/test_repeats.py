@@ -1,6 +1,8 @@
+import itertools
 import random
 
 import pytest
+import xxhash
 
 from vendora.llm.repeats import remove_repeats
 from vendora.llm.shared import BLOCK_BYTES
@@ -64,3 +66,17 @@ def test_repeated_rows_and_empty_table(documents):
     found = remove_repeats(documents([(1, text), (1, text), (2, text)])).collect()
     assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (2, len(text))]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_texts_of_one_key_with_equal_hash_bits(spark, documents):
+    """Made-up texts: one repeats a passage, the other must stay whole although key and hash bits are the same."""
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh ", k=200))
+    twice = f"{passage}-{passage}"
+    bits = {xxhash.xxh64_intdigest(twice.encode(), 42) % (1 << 15)}
+    other = next(t for n in itertools.count() for t in [f"{n} " + "".join(rng.choices("ijklmnop ", k=300))]
+                 if xxhash.xxh64_intdigest(t.encode(), 42) % (1 << 15) in bits)
+    for key in (1, None):
+        rows = remove_repeats(documents([(key, twice), (key, other), (2, "short"), (2, passage)])).collect()
+        removed = {(r.doc_id, r.n_bytes): r.n_removed for r in rows}
+        assert removed == {(key, 401): 200, (key, len(other)): 0, (2, 5): 0, (2, 200): 200}

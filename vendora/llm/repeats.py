@@ -196,10 +196,10 @@ def _covered(places: list[int] | None, size: int) -> tuple[np.ndarray, np.ndarra
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text"):
         rows = []
-        for key, text, places in zip(*(block.column(c).to_pylist() for c in ("key", "text", "places"))):
+        for name, text, places in zip(*(block.column(c).to_pylist() for c in ("name", "text", "places"))):
             start, end = _covered(places, len(text))
             kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)]))
-            rows.append((None if key == NO_KEY else key, len(text), len(text) - len(kept), len(start), kept))
+            rows.append((name, len(text), len(text) - len(kept), len(start), kept))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                          ["key", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -211,6 +211,25 @@ def _by_text(places: DataFrame) -> DataFrame:
             .agg(F.collect_list("place").alias("places")))
 
 
+def _told_apart(texts: DataFrame) -> DataFrame:
+    """``texts`` (name, key, text) with a ``tag``, so that different texts never share key and tag.
+
+    A few bits of a hash tell the texts of one key apart, unless many rows
+    repeat a key or have none. Then all texts are numbered instead, in the
+    order of their keys and hashes, and the numbers are their keys.
+    """
+    hashes = [F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2")]
+    tag = F.pmod(F.col("h1"), F.lit(1 << 15))
+    known = texts.select("key", *hashes)
+    shared = known.groupBy("key", tag.alias("tag")).agg(F.min("h2").alias("least"), F.max("h2").alias("most")).where("least < most")
+    if shared.isEmpty():
+        return texts.withColumn("tag", F.pmod(F.xxhash64("text"), F.lit(1 << 15)))
+    order = ["key", "h1", "h2"]
+    numbers = store(known.distinct().orderBy(*order).withColumn("number", F.monotonically_increasing_id()), "text-numbers")
+    return store(texts.select("*", *hashes).join(numbers, order)
+                 .select("name", F.col("number").alias("key"), "text", F.lit(0).cast("long").alias("tag")), "numbered-texts")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row without the bytes that repeat an earlier 100-byte string.
 
@@ -221,8 +240,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     are ordered by a hash. An empty table gives an empty result.
     """
     content: Column = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
-                        F.pmod(F.xxhash64(content), F.lit(1 << 15)).alias("tag"), content.alias("text"))
+    name = F.col(key).cast("long")
+    texts = _told_apart(docs.select(name.alias("name"), F.coalesce(name, F.lit(NO_KEY)).alias("key"), content.alias("text")))
     order = ["gram", "content", "key", "place"]
     found = store(texts.mapInArrow(_find_segments, "gram long, content long, key long, place long, repeated boolean")
                   .repartition("gram").sortWithinPartitions(*order)
