@@ -24,23 +24,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vendora.llm.hashing import prefix_sums, span_hashes
 from vendora.llm.huffman import STRETCH, Code, code_lengths
 from vendora.llm.shared import new_folder, read_corpus, store, text_blocks, tokenizer_path
 
 #: Words whose ids a Python worker remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 1 << 20
-WORDS_AT_ONCE = 2000
+WORDS_AT_ONCE = 200
 BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = ("shard int, first_token long, keys array<long>, counts array<long>, "
                 "offsets binary, bits binary")
 
 
+def _word_hashes(words: pa.StringArray) -> np.ndarray:
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int32)[words.offset:words.offset + len(words) + 1]
+    sums = prefix_sums(np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]])
+    return span_hashes(sums, ends[:-1] - ends[0], ends[1:] - ends[0])
+
+
 class WordEncoder:
     """Ids of texts for vocabularies that drop white space and never join words across it.
 
     Each new word is encoded once by the tokenizer and then remembered, as a
-    corpus repeats most of its words. Words are kept and looked up in Arrow
-    arrays, which take a tenth of the memory of Python objects.
+    corpus repeats most of its words. Words are kept in an Arrow array, which takes
+    a tenth of the memory of Python objects, and found by their sorted hashes.
     """
 
     def __init__(self, file: str):
@@ -54,6 +64,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.words = pa.array([], pa.string())
+        self.hashes, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
@@ -66,23 +77,39 @@ class WordEncoder:
             upto = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in part]))
             ids.append(np.array(found.ids, np.uint32))
             sizes.append(np.diff(upto, prepend=0))
+        hashes = _word_hashes(words)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.order = np.insert(self.order, at, order + len(self.words))
         self.words = pa.concat_arrays([self.words, words])
         self.ids = np.concatenate(ids)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def _places(self, words: pa.StringArray) -> np.ndarray:
         """Where each word is remembered; unknown ones are learned first."""
-        found = pc.index_in(words, value_set=self.words)
-        new = words.filter(pc.is_null(found)).unique()
+        found = self._known(words)
+        new = words.filter(pa.array(found < 0)).unique()
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.forget()
-            found, new = pa.nulls(len(words), pa.int32()), words.unique()
+            found, new = np.full(len(words), -1), words.unique()
         before = len(self.words)
         if len(new):
             self._learn(new)
-        learned = pc.index_in(words, value_set=new).fill_null(0).to_numpy(zero_copy_only=False)
-        found = found.fill_null(-1).to_numpy(zero_copy_only=False)
-        return np.where(found < 0, before + learned, found)
+            learned = np.flatnonzero(found < 0)
+            found[learned] = before + pc.index_in(words.take(pa.array(learned)), value_set=new).to_numpy()
+        return found
+
+    def _known(self, words: pa.StringArray) -> np.ndarray:
+        """Where each word is remembered, or -1."""
+        if not len(self.words) or not len(words):
+            return np.full(len(words), -1)
+        hashes = _word_hashes(words)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        found = np.where(self.hashes[at] == hashes, self.order[at], -1)
+        # Different words may share a hash.
+        same = pc.equal(self.words.take(pa.array(np.maximum(found, 0))), words).to_numpy(zero_copy_only=False)
+        return np.where(same, found, -1)
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and their counts."""
