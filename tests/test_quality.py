@@ -49,3 +49,11 @@ def test_hand_counted_rows(spark, tiny):
     assert counts == {"null": [1], "sign": [1, 2], "domain": []}
     (keys,) = q.primary_key_audit(tables).where("table_name = 'payments'").collect()
     assert [v for v in keys if isinstance(v, int)] == [5, 4, 1]
+
+
+def test_absent_days_of_each_key(spark):
+    rows = spark.sql("""SELECT k, DATE'2024-01-01' + CAST(d AS INT) AS day FROM VALUES
+        ('a', 0), ('a', 2), ('a', 2), ('b', 1), ('b', 4), (NULL, 5), (NULL, 7), ('c', NULL) AS t(k, d)""")
+    got = {(r.k, r.missing_date.day) for r in q.absent_days(rows, "day", ["k"]).collect()}
+    assert got == {("a", 2), ("b", 3), ("b", 4), (None, 7)}
+    assert [r.missing_date.day for r in q.absent_days(rows, "day").collect()] == [4, 7]

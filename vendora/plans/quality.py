@@ -339,18 +339,24 @@ def date_coverage(tables) -> DataFrame:
         for t, (lo, hi) in COVERAGE_DATES.items()])
 
 
+def absent_days(df: DataFrame, date: str = "date", keys=()) -> DataFrame:
+    """(keys, missing_date) of the days without a row between the first and last date, for each value of ``keys``.
+
+    Null keys are a value of their own; without keys the whole table is one series.
+    """
+    present = df.where(F.col(date).isNotNull()).select(*keys, F.col(date).alias("missing_date")).distinct()
+    spine = (present.groupBy(*keys).agg(F.min("missing_date").alias("lo"), F.max("missing_date").alias("hi"))
+             .where(F.col("lo").isNotNull())
+             .select(*keys, date_spine(F.col("lo"), F.col("hi"), "missing_date")))
+    there = present.select([F.col(c).alias(f"there_{c}") for c in present.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"there_{c}")) for c in present.columns]
+    return spine.join(there, same, "left_anti")
+
+
 def missing_dates(tables, names=tuple(DAILY_TABLES)) -> DataFrame:
     """Calendar days absent from each daily table between its first and last
     date; a day is present if any row carries it."""
-    frames = []
-    for t in names:
-        present = tables[t].select("date").where(F.col("date").isNotNull())
-        spine = (present.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-                 .where(F.col("lo").isNotNull())
-                 .select(date_spine(F.col("lo"), F.col("hi"), "date")))
-        frames.append(spine.join(present.distinct(), "date", "left_anti")
-                      .select(F.lit(t).alias("table_name"), F.col("date").alias("missing_date")))
-    return _union(frames)
+    return _union([absent_days(tables[t]).select(F.lit(t).alias("table_name"), "missing_date") for t in names])
 
 
 def _order_events(tables) -> tuple[DataFrame, DataFrame]:
