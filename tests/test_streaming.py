@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,3 +33,9 @@ def test_batch_that_ran_twice_counts_once(spark, tiny, scratch):
     changes = spark.read.schema(live.CHANGES).parquet(f"{scratch}/changes")
     spark.createDataFrame(changes.withColumn("attempt", F.lit("again")).collect(), live.CHANGES).write.mode("append").parquet(f"{scratch}/changes")
     assert_same(live.daily_orders(spark, scratch), live.LIVE_DAILY_ORDERS_SQL, tiny)
+
+
+def test_keeps_no_rows_in_memory(spark, tiny, scratch):
+    """Spark holds the state of a stream in memory and lists it beside its progress; this stream has none."""
+    live.follow_orders(*[live.table_stream(spark, tiny, name) for name in ("shop_orders", "order_items")], scratch)
+    assert os.path.isdir(f"{scratch}/progress/commits") and not os.path.exists(f"{scratch}/progress/state")

@@ -1,21 +1,21 @@
 """Daily orders, cancellations and revenue, kept up to date while orders and lines arrive.
 
-Both tables are read as streams. Orders are taken once each and joined with
-their lines; Spark keeps both sides as state without a time limit. A line meets
-its order whichever comes first, so the order of arrival doesn't matter and no
-row is too late. Every batch stores what it adds to each date, and these changes
-add up to the result.
+Both tables are read as one stream. Every batch groups its rows by order and
+stores them so, with what it adds to each date. Orders and lines that came
+earlier are looked up among the stored rows, which take disk but no memory. A
+line meets its order whichever comes first, so the order of arrival doesn't
+matter and no row is too late. The changes of all batches add up to the result.
 
 After a restart with the same folder the stream goes on where it stopped. A
-batch that ran twice is stored twice, but counted once. The state grows with
-the tables; for large shops choose the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which holds it on disk.
+batch that ran twice is stored twice, but counted once. Each batch reads the
+stored rows once, so a few large batches cost less than many small ones.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +24,65 @@ from vendora.session import checkpoint_dir
 from vendora.sources.tables import RAW_SCHEMAS, bind_schema, table_path
 
 CHANGES = "batch long, attempt string, order_date date, orders long, cancelled long, revenue decimal(38,2)"
+#: What one batch says of an order. ``placed`` is null as long as only lines have come.
+ORDERS = "order_id long, placed long, revenue decimal(38,2), batch long, attempt string"
+#: Stands for the day of orders without a date, which belong to no day.
+NO_DAY = -1_000_000
 
 
-def order_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """(order_date, orders, cancelled, revenue): one row for every new order, and one for every line with an order."""
-    placed = (orders.select("order_id", "order_date", flag(clean_text("order_status") == "cancelled").alias("cancelled"))
-              .dropDuplicates(["order_id"]))
-    value = lines.select("order_id", F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0)).cast("decimal(38,2)")
-                         .alias("revenue"))
-    new = placed.select("order_date", F.lit(1).alias("orders"), "cancelled", F.lit(0).cast("decimal(38,2)").alias("revenue"))
-    sold = placed.join(value, "order_id").select("order_date", F.lit(0).alias("orders"), F.lit(0).alias("cancelled"), "revenue")
-    return new.unionByName(sold).where("order_date is not null")
+def arrivals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(order_id, placed, revenue): one row for every stored order and line.
+
+    ``placed`` is twice the order's day since 1970, plus one if it is cancelled: a
+    single number, so that both come from the same copy of an order. Lines
+    without an order id belong to none.
+    """
+    day = F.coalesce(F.unix_date("order_date"), F.lit(NO_DAY))
+    placed = 2 * day.cast("long") + flag(clean_text("order_status") == "cancelled").cast("long")
+    value = F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0)).cast("decimal(38,2)")
+    return (orders.select("order_id", placed.alias("placed"), F.lit(0).cast("decimal(38,2)").alias("revenue"))
+            .unionByName(lines.where("order_id is not null")
+                         .select("order_id", F.lit(None).cast("long").alias("placed"), value.alias("revenue"))))
+
+
+def _counted(spark: SparkSession, path: str) -> DataFrame:
+    """The attempt that counts for each stored batch."""
+    return (spark.read.schema(CHANGES).parquet(f"{path}/changes")
+            .groupBy("batch").agg(F.min("attempt").alias("attempt")))
+
+
+def _earlier(spark: SparkSession, path: str, batch: int) -> DataFrame | None:
+    """Stored rows by order of all batches before ``batch``."""
+    try:
+        counted = _counted(spark, path).where(F.col("batch") < batch)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.schema(ORDERS).parquet(f"{path}/orders").join(F.broadcast(counted), ["batch", "attempt"], "left_semi")
+
+
+def order_changes(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """(order_date, orders, cancelled, revenue) that rows by order add to each date, given those of earlier batches."""
+    rows = new.select("order_id", "placed", "revenue", F.lit(None).cast("long").alias("known"),
+                      F.lit(0).cast("decimal(38,2)").alias("waiting"))
+    if earlier is not None:
+        ids = new.select(F.col("order_id").alias("id"))
+        met = earlier.join(ids, F.col("order_id").eqNullSafe(F.col("id")), "left_semi").groupBy("order_id").agg(
+            F.min_by("placed", F.when(F.col("placed").isNotNull(), F.col("batch"))).alias("known"),
+            F.sum("revenue").cast("decimal(38,2)").alias("waiting"))
+        rows = rows.drop("known", "waiting").join(
+            met.withColumnRenamed("order_id", "id"), F.col("order_id").eqNullSafe(F.col("id")), "left")
+    first = F.col("known").isNull()
+    placed = F.coalesce("known", "placed")
+    # Lines that waited for their order count with it.
+    revenue = F.col("revenue") + F.when(first, F.coalesce("waiting", F.lit(0))).otherwise(0)
+    return (rows.select(F.floor(placed / 2).alias("day"), F.when(first, 1).otherwise(0).alias("orders"),
+                        F.when(first, F.pmod(placed, F.lit(2))).otherwise(0).alias("cancelled"), revenue.alias("revenue"))
+            .where(F.col("day") != NO_DAY).groupBy("day")
+            .agg(*[F.sum(c).alias(c) for c in ("orders", "cancelled", "revenue")])
+            .select(F.date_from_unix_date(F.col("day").cast("int")).alias("order_date"), "orders", "cancelled",
+                    F.col("revenue").cast("decimal(38,2)").alias("revenue")))
 
 
 def follow_orders(orders: DataFrame, lines: DataFrame, path: str) -> None:
@@ -42,22 +90,27 @@ def follow_orders(orders: DataFrame, lines: DataFrame, path: str) -> None:
 
     Call it again with the same folder to go on.
     """
-    def add(changes: DataFrame, batch: int) -> None:
-        # One row for each date: a single file, so a batch is stored whole or not at all.
-        (changes.groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("orders", "cancelled", "revenue")])
-         .select(F.lit(batch).cast("long").alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), "order_date", "orders",
-                 "cancelled", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
-         .coalesce(1).write.mode("append").parquet(f"{path}/changes"))
+    spark = orders.sparkSession
+
+    def add(rows: DataFrame, batch: int) -> None:
+        attempt = uuid.uuid4().hex
+        mark = [F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")]
+        (rows.groupBy("order_id").agg(F.min("placed").alias("placed"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+         .select("*", *mark).write.mode("append").parquet(f"{path}/orders"))
+        new = (spark.read.schema(ORDERS).parquet(f"{path}/orders")
+               .where((F.col("batch") == batch) & (F.col("attempt") == attempt)))
+        # One row for each date: a single file, so a batch counts as a whole or not at all.
+        (order_changes(new, _earlier(spark, path, batch)).select(*mark, "*").repartition(1)
+         .write.mode("append").parquet(f"{path}/changes"))
 
-    (order_changes(orders, lines).writeStream.foreachBatch(add).outputMode("append")
-     .option("checkpointLocation", f"{path}/progress").trigger(availableNow=True).start().awaitTermination())
+    (arrivals(orders, lines).writeStream.foreachBatch(add).option("checkpointLocation", f"{path}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def daily_orders(spark: SparkSession, path: str) -> DataFrame:
     """One row per order date of the stored changes."""
     changes = spark.read.schema(CHANGES).parquet(f"{path}/changes")
-    counted = changes.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    totals = changes.join(counted, ["batch", "attempt"]).groupBy("order_date").agg(
+    totals = changes.join(_counted(spark, path), ["batch", "attempt"]).groupBy("order_date").agg(
         F.sum("orders").alias("orders"), F.sum("cancelled").alias("cancelled"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     return totals.withColumn("aov", F.col("revenue").cast("double") / F.col("orders"))
