@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import pytest
 
 from tests.compare import assert_same
@@ -57,3 +60,11 @@ def test_absent_days_of_each_key(spark):
     got = {(r.k, r.missing_date.day) for r in q.absent_days(rows, "day", ["k"]).collect()}
     assert got == {("a", 2), ("b", 3), ("b", 4), (None, 7)}
     assert [r.missing_date.day for r in q.absent_days(rows, "day").collect()] == [4, 7]
+
+
+def test_references_to_large_parents_sort_no_rows(spark, tiny):
+    """A sort holds all rows of its partition; grouped keys take memory for the different ones only."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        q._large_parent_orphans(load_tables(spark, tiny)).explain()
+    assert "HashAggregate" in plan.getvalue()
+    assert "Sort" not in plan.getvalue() and "Join" not in plan.getvalue()

@@ -13,7 +13,7 @@ checked in that same pass, by left-joining each dimension's distinct keys
 (Spark broadcasts them after measuring them), so a child table is read once
 for its rules and those references. Key audits use exact distinct counts,
 which shuffle on the key. References to large parents (orders, customers)
-are anti-joins, one per parent, shuffling both sides on the key.
+are counted by grouping the keys of the parent and its children once.
 """
 
 from __future__ import annotations
@@ -126,8 +126,10 @@ for _i, (_child, _ccol, _parent, _pcol, _optional) in enumerate(FOREIGN_KEYS):
 # Parents of fixed size (the shop's dimension tables: 420 zip codes, 640
 # products, 52 promotions at every scale). Their key sets are joined to a
 # child in the same pass as the child's row rules, so the child is read once
-# for both; larger parents are anti-joined once per parent.
+# for both; keys of larger parents are grouped with those of their children.
 DIMENSION_PARENTS = ("zip_areas", "products", "promotions")
+#: Stands for the parent itself where its keys are grouped with those of its children.
+PARENT = -1
 
 # Date used for coverage: table -> (first-date column, last-date column).
 COVERAGE_DATES = {
@@ -281,13 +283,12 @@ def _table_pass(tables, table: str, rules: list[tuple[str, str, str]],
 def _large_parent_orphans(tables) -> DataFrame:
     """Orphans against parents that grow with the data (orders, customers).
 
-    The keys of every child of one parent are tagged, unioned and anti-joined
-    to that parent once, so each parent is read and shuffled once however
-    many children point at it; a child with several references to one parent
-    is read once and unpivoted. Null keys never match, so they count as
-    orphans; adaptive execution splits their partition if it is large.
+    The keys of a parent and of all its children are grouped once. A group
+    holds the number of child rows for each relation and whether the parent
+    has the key, so a task needs memory for its different keys only, and rows
+    of a frequent key, or of none, are counted before the shuffle. A child
+    with several references to one parent is read once.
     """
-    spark = tables[FOREIGN_KEYS[0][0]].sparkSession
     frames = []
     for (parent, pcol), relations in FOREIGN_KEYS_BY_PARENT.items():
         if parent in DIMENSION_PARENTS:
@@ -295,23 +296,21 @@ def _large_parent_orphans(tables) -> DataFrame:
         by_child: dict[str, list[tuple[int, str, bool]]] = {}
         for i, (child, ccol, optional) in relations.items():
             by_child.setdefault(child, []).append((i, ccol, optional))
-        kids = []
+        rows = [tables[parent].select(F.lit(PARENT).alias("relation"), F.col(pcol).alias("k")).where(F.col("k").isNotNull())]
         for child, cols in by_child.items():
             pairs = F.array(*[F.struct(F.lit(i).alias("relation"), F.col(ccol).alias("k"),
                                        F.lit(optional).alias("optional"))
                               for i, ccol, optional in cols])
-            kids.append(tables[child].select(F.inline(pairs))
+            rows.append(tables[child].select(F.inline(pairs))
                         .where(~F.col("optional") | F.col("k").isNotNull())
                         .select("relation", "k"))
-        parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
-        missing = (_union(kids).join(parents, "k", "left_anti")
-                   .groupBy("relation").agg(F.count(F.lit(1)).alias("unmatched")))
-        domain = spark.createDataFrame(
-            [(i, child, ccol, parent) for i, (child, ccol, _) in relations.items()],
-            "relation int, child_table string, child_column string, parent_table string")
-        frames.append(domain.join(missing, "relation", "left")
-                      .select("child_table", "child_column", "parent_table",
-                              F.coalesce("unmatched", F.lit(0)).cast("bigint").alias("orphans")))
+        keys = _union(rows).groupBy("k").agg(
+            F.max(F.col("relation") == PARENT).alias("found"),
+            *[F.count_if(F.col("relation") == i).alias(f"n{i}") for i in relations])
+        orphans = keys.where(~F.col("found")).agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in relations])
+        frames.append(orphans.select(F.inline(F.array(*[
+            F.struct(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), F.lit(parent).alias("parent_table"),
+                     F.col(f"n{i}").alias("orphans")) for i, (child, ccol, _) in relations.items()]))))
     return _union(frames)
 
 
@@ -322,7 +321,7 @@ def _dimension_children() -> list[str]:
 def foreign_key_audit(tables) -> DataFrame:
     """Child rows whose value matches no parent value. A null child value is
     an orphan, except in optional relations. Dimension parents are checked
-    with one joined pass per child table, larger parents with one anti-join
+    with one joined pass per child table, larger parents with one grouping
     per parent."""
     dims = [_table_pass(tables, child, [], dimension_keys=True)
             .select(F.col("table_name").alias("child_table"), F.col("check_name").alias("child_column"),
