@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +40,9 @@ def test_all_broken_rules_are_named(spark, tiny):
     rows = {r.order_id: r for r in qr.with_faults(tables, "payments").collect()}
     assert rows[-7].broken_rules == ["payment_value < 0", "installments <= 0", "order_id not in shop_orders"]
     assert (rows[-7].equal_rows, rows[order].broken_rules) == (2, [])
+
+
+def test_rows_are_not_sorted_to_find_their_order(spark, tiny):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        qr.with_faults(load_tables(spark, tiny), "order_items").explain()
+    assert "ShuffledHashJoin" in plan.getvalue() and "Sort" not in plan.getvalue()

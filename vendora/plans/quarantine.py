@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.plans.quality import CROSS_FIELD_RULES, FOREIGN_KEYS, SIGN_RULES
+from vendora.plans.quality import CROSS_FIELD_RULES, DIMENSION_PARENTS, FOREIGN_KEYS, SIGN_RULES
 from vendora.session import checkpoint_dir
 from vendora.sources.tables import load_tables
 
@@ -51,7 +51,10 @@ def with_faults(tables, table: str) -> DataFrame:
         rows = rows.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("equal_rows"))
     broken: list[Column] = [F.when(F.expr(predicate), F.lit(name)) for name, predicate in row_rules(table).items()]
     for number, (column, parent, key, optional) in enumerate(references(table)):
-        found = (tables[parent].select(F.col(key).alias(f"parent_{number}")).where(F.col(key).isNotNull()).distinct())
+        found = tables[parent].select(F.col(key).alias(f"parent_{number}")).where(F.col(key).isNotNull()).distinct()
+        if parent not in DIMENSION_PARENTS:
+            # A task then holds the keys of its parents, and not all its rows in sorted order.
+            found = found.hint("shuffle_hash")
         rows = rows.join(found, F.col(column) == F.col(f"parent_{number}"), "left")
         orphan = F.col(f"parent_{number}").isNull() & (F.col(column).isNotNull() if optional else F.lit(True))
         broken.append(F.when(orphan, F.lit(f"{column} not in {parent}")))
