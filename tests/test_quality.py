@@ -68,3 +68,11 @@ def test_references_to_large_parents_sort_no_rows(spark, tiny):
         q._large_parent_orphans(load_tables(spark, tiny)).explain()
     assert "HashAggregate" in plan.getvalue()
     assert "Sort" not in plan.getvalue() and "Join" not in plan.getvalue()
+
+
+def test_keys_are_counted_without_the_rules(spark, tiny):
+    """Otherwise every different key of a table would carry the counts of all its rules."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        q.quality_audit(load_tables(spark, tiny)).explain()
+    by_line = [step for step in plan.getvalue().splitlines() if "keys=[order_id" in step and "product_id" in step]
+    assert by_line and all(step.count("count(") <= 1 for step in by_line)

@@ -230,23 +230,11 @@ def _dimension_relations(child: str) -> list[tuple[str, str, str, bool]]:
             if c == child and parent in DIMENSION_PARENTS]
 
 
-def _table_keys(table: str) -> tuple[str, list[str]] | None:
-    """(audit, key columns) of the table's declared key, if any."""
-    if table in PRIMARY_KEYS:
-        return "primary_key_audit", [PRIMARY_KEYS[table]]
-    if table in COMPOSITE_KEYS:
-        return "composite_key_audit", COMPOSITE_KEYS[table]
-    return None
-
-
 def _table_pass(tables, table: str, rules: list[tuple[str, str, str]],
-                dimension_keys: bool, key_audit: bool = False) -> DataFrame:
+                dimension_keys: bool) -> DataFrame:
     """Evaluate every row rule of ``table`` (``(audit, check, predicate)``)
     and, with ``dimension_keys``, count its orphans against each dimension
-    parent, all in one aggregate over one read of the table. With
-    ``key_audit`` the same aggregate also counts surplus rows of the table's
-    key (rows minus distinct non-null keys); Spark then groups by the key
-    map-side and shuffles once on it, which the key audit needs anyway.
+    parent, all in one aggregate over one read of the table.
 
     Each dimension parent's distinct keys are left-joined with a marker
     column (one match at most, so rows never multiply); a row is an orphan
@@ -266,12 +254,6 @@ def _table_pass(tables, table: str, rules: list[tuple[str, str, str]],
             checks.append(("foreign_key_audit", ccol, parent, orphan))
     counts = [F.count_if(pred).alias(f"r{i}") for i, (_, _, _, pred) in enumerate(checks)]
     outputs = [(audit, check, parent, F.col(f"r{i}")) for i, (audit, check, parent, _) in enumerate(checks)]
-    keyed = _table_keys(table) if key_audit else None
-    if keyed:
-        audit, keys = keyed
-        counts += [F.count(F.lit(1)).alias("total_rows"),
-                   F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys")]
-        outputs.append((audit, ", ".join(keys), None, F.col("total_rows") - F.col("distinct_keys")))
     packed = F.array(*[F.struct(F.lit(audit).alias("audit"), F.lit(check).alias("check_name"),
                                 F.lit(parent).cast("string").alias("parent_table"),
                                 value.cast("bigint").alias("violations"))
@@ -476,19 +458,22 @@ def row_rule_audit(tables) -> DataFrame:
 def quality_audit(tables) -> DataFrame:
     """Every audit as rows of (audit, table_name, check_name, violations).
 
-    Each table's row rules, its key audit and its references to dimension
-    parents share one read of the table; the event-order and status audits
-    share one join of shipments and of returns to their orders; large-parent
-    and promotion-window audits add one pass each."""
+    Each table's row rules and its references to dimension parents share one
+    read of the table; the event-order and status audits share one join of
+    shipments and of returns to their orders; key, large-parent and
+    promotion-window audits add one pass each. Keys have a pass of their own,
+    as every different key would carry the counts of all rules otherwise."""
     def shape(df, audit, table, check, count):
         return df.select(F.lit(audit).alias("audit"), F.col(table).alias("table_name"),
                          F.col(check).cast("string").alias("check_name"),
                          F.col(count).cast("bigint").alias("violations"))
     rules = _row_rules()
-    tables_to_pass = list(dict.fromkeys([*rules, *_dimension_children(), *PRIMARY_KEYS, *COMPOSITE_KEYS]))
+    tables_to_pass = list(dict.fromkeys([*rules, *_dimension_children()]))
     return _union([
-        *[_table_pass(tables, t, rules.get(t, []), dimension_keys=True, key_audit=True).drop("parent_table")
+        *[_table_pass(tables, t, rules.get(t, []), dimension_keys=True).drop("parent_table")
           for t in tables_to_pass],
+        shape(primary_key_audit(tables), "primary_key_audit", "table_name", "key_column", "duplicates"),
+        shape(composite_key_audit(tables), "composite_key_audit", "table_name", "key_columns", "duplicates"),
         shape(_large_parent_orphans(tables), "foreign_key_audit", "child_table", "child_column", "orphans"),
         _order_event_checks(tables),
         shape(promo_window_audit(tables).withColumn("table_name", F.lit("order_items")),
