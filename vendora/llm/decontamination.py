@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import term_hashes
-from vendora.llm.shared import numbered, read_corpus, store, text_blocks, without
+from vendora.llm.shared import located, read_corpus, store, text_blocks, without
 
 WINDOW = 10
 #: Places by which a word may be off in a proximity match.
@@ -32,6 +32,8 @@ SLACK = 2
 GAP = WINDOW + 2 * SLACK
 #: Text indexed in one shard. Hashing takes some fifty times as much memory for a moment.
 SHARD_BYTES = 512 << 10
+#: A task gets all shards of a file in one piece.
+SHARDS_PER_FILE = 16
 #: Windows that are sent to the tasks at once.
 WINDOWS_AT_ONCE = 200_000
 CANDIDATES_AT_ONCE = 1 << 18
@@ -67,7 +69,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types)], list(row))
 
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return store(source.mapInArrow(run, INDEX_SCHEMA), "positional-index")
+    return store(source.mapInArrow(run, INDEX_SCHEMA), "positional-index", rows_per_file=SHARDS_PER_FILE)
 
 
 def test_windows(items: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
@@ -276,6 +278,9 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without an exact benchmark phrase; every row is judged on its own."""
-    docs, row = numbered(docs)
-    return without(docs, contamination(docs, items, row).where("n_hit > 0"), row)
+    """Documents without an exact benchmark phrase; every row is judged on its own.
+
+    Documents that were just read from Parquet files are not stored again.
+    """
+    docs, row = located(docs)
+    return without(docs, lambda: contamination(docs, items, row).where("n_hit > 0"), row)

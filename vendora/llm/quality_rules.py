@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.arrays import following, let
-from vendora.llm.shared import numbered, read_corpus, store, without
+from vendora.llm.shared import located, read_corpus, store, without
 
 SPACES = "\t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -125,5 +125,5 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """Documents that pass the rules and whose host does; every row is judged on its own."""
-    docs, row = numbered(docs)
-    return without(docs, quality(docs, row).where("not kept"), row)
+    docs, row = located(docs)
+    return without(docs, lambda: quality(docs, row).where("not kept"), row)

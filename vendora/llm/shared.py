@@ -10,10 +10,13 @@ from __future__ import annotations
 import gc
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from vendora.session import checkpoint_dir
 
 #: Bytes of text that one step of a Python task works on at once.
 BLOCK_BYTES = 2 << 20
+#: Folders that were stored inside each open `passing_tables`, the innermost last.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,11 +41,31 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: lineage ends here."""
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that `store` writes inside are deleted at the end, except those stored as ``lasting``."""
+    folders: list[str] = []
+    outer = _passing.set((*_passing.get(), folders))
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame, name: str, lasting: bool = False, rows_per_file: int = 0) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: lineage ends here.
+
+    A ``lasting`` table outlives the innermost `passing_tables`. Tables of large
+    rows can be cut into files of ``rows_per_file``, so that tasks read less at once.
+    """
     spark, schema = df.sparkSession, df.schema
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    for folders in _passing.get()[:-1 if lasting else None][-1:]:
+        folders.append(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -49,19 +74,44 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
     Stored, as the numbers could differ each time they are computed.
     """
-    row = "row_id"
-    while row in docs.columns:
-        row = f"_{row}"
+    row = _new_column(docs)
     return store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
-def without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
-    """`numbered` documents without the rows whose numbers are in ``dropped``, and without the numbers.
+def _new_column(docs: DataFrame) -> str:
+    name = "row_id"
+    while any(column.startswith(name) for column in docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def located(docs: DataFrame) -> tuple[DataFrame, str]:
+    """As `numbered`, for a table just read from Parquet files: it is not stored again.
+
+    A row's number comes from its file and its place there, which are the same
+    at every reading. Other tables are stored with their numbers.
+    """
+    row = _new_column(docs)
+    file = f"{row}_file"
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(f"{row}_place"))
+    except AnalysisException:
+        return numbered(docs)
+    files = [r[0] for r in rows.select(file).distinct().collect()]
+    first = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], f"{file} string, {row}_first long")
+    return (rows.join(F.broadcast(first), file)
+            .select(*[F.col(f"`{c}`") for c in docs.columns], (F.col(f"{row}_first") + F.col(f"{row}_place")).alias(row))), row
+
+
+def without(docs: DataFrame, find: Callable[[], DataFrame], row: str) -> DataFrame:
+    """`numbered` documents without the rows whose numbers ``find()`` returns, and without the numbers.
 
     The numbers to drop are stored first: Spark then knows their size, and
-    shuffles the texts only if there are too many to send to every task.
+    shuffles the texts only if there are too many to send to every task. What
+    ``find`` stores on the way is deleted.
     """
-    rows = store(dropped.select(row), "dropped")
+    with passing_tables(docs.sparkSession):
+        rows = store(find().select(row), "dropped", lasting=True)
     return docs.join(rows, row, "left_anti").select(*[c for c in docs.columns if c != row])
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.components import connected_components
-from vendora.llm.shared import numbered, read_corpus, store, text_blocks, whole_groups, without
+from vendora.llm.shared import located, read_corpus, store, text_blocks, whole_groups, without
 
 #: A-Z to a-z, and every ASCII white-space character to a blank.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -188,9 +188,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) ->
 
     A row without a doc_id stays only if no row of its group has one.
     """
-    docs, row = numbered(docs)
-    groups = store(near_duplicates(docs, width, max_bits, row).select(row, "component_id"), "near-duplicates")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", row)
-    kept = (groups.join(docs.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(rank).alias("first"))
-            .select(F.col(f"first.{row}").alias(row)))
-    return without(docs, groups.join(kept, row, "left_anti"), row)
+    docs, row = located(docs)
+
+    def copies() -> DataFrame:
+        groups = store(near_duplicates(docs, width, max_bits, row).select(row, "component_id"), "near-duplicates")
+        rank = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+        kept = (groups.join(docs.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(rank).alias("first"))
+                .select(F.col(f"first.{row}").alias(row)))
+        return groups.join(kept, row, "left_anti")
+
+    return without(docs, copies, row)
