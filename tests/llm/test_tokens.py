@@ -1,13 +1,15 @@
 import os
 import random
+import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from vendora.llm.huffman import Code, code_lengths
-from vendora.llm.tokens import tokens_round_trip
+from vendora.llm.tokens import LETTERS, WordEncoder, tokens_round_trip
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -61,5 +63,17 @@ def test_capital_control_marks_are_plain_text(documents):
     assert sorted((tuple(r) for r in tokens_round_trip(documents(rows), FILE).collect()), key=lambda r: r[1]) == plain(rows)
 
 
+def test_plain_words_skip_the_full_tokenizer():
+    rng = random.Random(3)
+    words = ["".join(rng.choices(LETTERS, k=rng.randrange(1, 15))) + "".join(rng.choices(string.punctuation, k=rng.choice([0, 0, 1, 3])))
+             for _ in range(3000)]
+    words += [LETTERS + string.punctuation, *LETTERS, *("a" + mark for mark in string.punctuation)]
+    encoder = WordEncoder(FILE)
+    full, encoder.tokenizer = encoder.tokenizer, None
+    ids, counts = encoder.encode(pa.array(words), 2)
+    expected = [full.encode(word, add_special_tokens=False).ids + [2] for word in words]
+    assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
+
+
 def test_empty_table(documents):
     assert tokens_round_trip(documents([]), FILE).count() == 0
