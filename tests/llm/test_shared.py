@@ -1,7 +1,10 @@
 import os
+import time
+from pathlib import Path
 
 from vendora.llm.decontamination import drop_contaminated
 from vendora.llm.quality_rules import drop_low_quality
+from vendora.llm.shared import release_shuffles, store
 from vendora.llm.simhash import drop_near_duplicates
 from vendora.session import checkpoint_dir
 
@@ -23,3 +26,16 @@ def test_dropping_documents_leaves_no_copy_of_the_texts(spark, documents, scratc
         assert sorted(r.text for r in found.collect()) == sorted(good[k] if k != "short" else k for k in kept)
         assert found.columns == docs.columns
         assert {name.partition("-")[0] for name in stored(spark) - before} == {"dropped"}
+
+
+def test_shuffle_files_go_once_the_result_is_stored(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {f for folder in folders for f in Path(folder).glob("*/shuffle_*")}
+    before = files()
+    result = store(spark.range(1000).repartition("id"), "shuffled")
+    made = files() - before
+    release_shuffles(spark)
+    until = time.time() + 10
+    while made & files() and time.time() < until:
+        time.sleep(0.1)
+    assert made and not made & files() and result.count() == 1000

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.hashing import prefix_sums, span_hashes
-from vendora.llm.shared import BLOCK_BYTES, read_corpus, release_shuffles, store, text_blocks
+from vendora.llm.shared import BLOCK_BYTES, passing_tables, read_corpus, release_shuffles, store, text_blocks
 
 LENGTH = 100
 GRAM = 32
@@ -243,15 +243,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     name = F.col(key).cast("long")
     texts = _told_apart(docs.select(name.alias("name"), F.coalesce(name, F.lit(NO_KEY)).alias("key"), content.alias("text")))
     order = ["gram", "content", "key", "place"]
-    found = store(texts.mapInArrow(_find_segments, "gram long, content long, key long, place long, repeated boolean")
-                  .repartition("gram").sortWithinPartitions(*order)
-                  .mapInArrow(_sieve, "key long, place long, repeated boolean"), "repeated-segments")
-    release_shuffles(docs.sparkSession)
-    strings = texts.join(_by_text(found.where("not repeated")), ["key", "tag"])
-    later = (strings.mapInArrow(_find_strings, "content long, key long, place long")
-             .repartition("content").sortWithinPartitions("content", "key", "place")
-             .mapInArrow(_later_strings, "key long, place long, repeated boolean"))
-    places = store(_by_text(found.where("repeated").unionByName(later)), "repeated-places")
+    with passing_tables(docs.sparkSession):
+        found = store(texts.mapInArrow(_find_segments, "gram long, content long, key long, place long, repeated boolean")
+                      .repartition("gram").sortWithinPartitions(*order)
+                      .mapInArrow(_sieve, "key long, place long, repeated boolean"), "repeated-segments")
+        release_shuffles(docs.sparkSession)
+        strings = texts.join(_by_text(found.where("not repeated")), ["key", "tag"])
+        later = (strings.mapInArrow(_find_strings, "content long, key long, place long")
+                 .repartition("content").sortWithinPartitions("content", "key", "place")
+                 .mapInArrow(_later_strings, "key long, place long, repeated boolean"))
+        places = store(_by_text(found.where("repeated").unionByName(later)), "repeated-places", lasting=True)
     del strings, later
     release_shuffles(docs.sparkSession)
     return (texts.join(places, ["key", "tag"], "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import os
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -119,9 +120,12 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored.
 
     Spark does so when the driver collects its garbage, which may be long after
-    the disks are full.
+    the disks are full. The last query is kept until another one has run, and
+    Python tells the JVM up to a second later which objects it has let go.
     """
+    spark.range(1).count()
     gc.collect()
+    time.sleep(1.5)
     spark.sparkContext._jvm.System.gc()
 
 
