@@ -2,9 +2,11 @@ import os
 import time
 from pathlib import Path
 
+import pyarrow as pa
+
 from vendora.llm.decontamination import drop_contaminated
 from vendora.llm.quality_rules import drop_low_quality
-from vendora.llm.shared import release_shuffles, store
+from vendora.llm.shared import BATCH_BYTES, release_shuffles, store
 from vendora.llm.simhash import drop_near_duplicates
 from vendora.session import checkpoint_dir
 
@@ -39,3 +41,18 @@ def test_shuffle_files_go_once_the_result_is_stored(spark):
     while made & files() and time.time() < until:
         time.sleep(0.1)
     assert made and not made & files() and result.count() == 1000
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "bytes"])
+
+    texts = spark.range(0, 5000, 1, 1).selectExpr("repeat('abcd', 500) AS text")
+    found = store(texts.mapInArrow(sizes, "n long, bytes long"), "sizes").collect()
+    assert sum(r.n for r in found) == 5000
+    assert max(r.bytes for r in found) < 1.1 * BATCH_BYTES
+    assert spark.conf.get(setting) == before

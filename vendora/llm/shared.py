@@ -25,6 +25,8 @@ from vendora.session import checkpoint_dir
 
 #: Bytes of text that one step of a Python task works on at once.
 BLOCK_BYTES = 2 << 20
+#: Bytes of rows that Spark sends to a Python task at once, where tables are stored.
+BATCH_BYTES = 2 << 20
 #: Folders that were stored inside each open `passing_tables`, the innermost last.
 _passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
 
@@ -56,6 +58,22 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """What runs inside sends rows to Python in batches of about `BATCH_BYTES`.
+
+    Spark and Python each hold several batches for every task, and 10,000 long
+    texts, as many as Spark sends by default, may take tens of megabytes.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def store(df: DataFrame, name: str, lasting: bool = False, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: lineage ends here.
 
@@ -66,7 +84,8 @@ def store(df: DataFrame, name: str, lasting: bool = False, rows_per_file: int =
     path = new_folder(spark, name)
     for folders in _passing.get()[:-1 if lasting else None][-1:]:
         folders.append(path)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    with small_batches(spark):
+        df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -134,17 +153,22 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
     """Cut Arrow batches into slices of at most ``limit`` bytes of ``column``.
 
     A single text above the limit is a slice of its own. Nulls count as empty.
+    After each slice, memory that Arrow keeps for later use goes back to the
+    system, as Spark's Python processes live on between tasks.
     """
+    pool = pa.default_memory_pool()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for row, size in enumerate(sizes):
             if row > start and held + size > limit:
                 yield batch.slice(start, row - start)
+                pool.release_unused()
                 start, held = row, 0
             held += size
         if len(sizes) > start:
             yield batch.slice(start)
+            pool.release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],
