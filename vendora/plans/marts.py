line_facts: move order lines while they are narrow

Symptom: Building the line mart shuffled several times the bytes it reads, and tasks sorted lines that already carried all product columns.
Evidence: Over 2M orders it shuffled 269 MB, 228 MB of them lines with product texts and computed amounts; the joining tasks held up to 143 MB each.
Fix: Lines are joined with their orders first, by hashing one row per order, and get product and promotion columns afterwards, which needs no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 647 -> 558 s, shuffle 2.79 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 319 -> 235 MB; at 6 GB of input CPU 2491 -> 2284 s, shuffle 16.45 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 632 -> 484 s, shuffle 2.75 -> 1.10 GB, spill 0.24 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 944 -> 269 MB.

@@ -57,10 +57,11 @@ def line_facts(order_items: DataFrame, shop_orders: DataFrame, products: DataFra
               .join(zip_areas.select("zip", "region"), "zip", "left")
               .select("order_id", "order_date", "order_status", "payment_method", "region"))
     promos = promotions.select("promo_id", "promo_type", "promo_channel")
-    lines = (line_measures(order_items.select("order_id", "product_id", "quantity", "unit_price",
-                                              "discount_amount", "promo_id"), products)
-             .join(orders, "order_id", "left")
-             .join(promos, "promo_id", "left"))
+    # Only this join moves the lines, so they meet their orders while they are narrow. A task holds
+    # one row for each of its orders, however many lines they have, and sorts no lines.
+    placed = (order_items.select("order_id", "product_id", "quantity", "unit_price", "discount_amount", "promo_id")
+              .join(orders.hint("shuffle_hash"), "order_id", "left"))
+    lines = line_measures(placed, products).join(promos, "promo_id", "left")
     return lines.select(
         "order_id", "product_id", "quantity", "unit_price", "discount_amount", "promo_id",
         "order_date", "order_status", "payment_method", "category", "segment", "size", "cogs",
