@@ -46,3 +46,9 @@ def test_rows_are_not_sorted_to_find_their_order(spark, tiny):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         qr.with_faults(load_tables(spark, tiny), "order_items").explain()
     assert "ShuffledHashJoin" in plan.getvalue() and "Sort" not in plan.getvalue()
+
+
+def test_rows_move_once_for_their_copies_and_their_order(spark, tiny):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        qr.with_faults(load_tables(spark, tiny), "payments").explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 2  # the payments, and the keys of orders

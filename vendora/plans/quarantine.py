quarantine_exports: move rows once to find copies and parents

Symptom: Splitting the exports shuffled several times the bytes it reads.
Evidence: Orders, payments, shipments and returns were shuffled by all columns to merge copies, and again to look up their order or customer: 469 MB over 2M orders.
Fix: These rows move to their order or customer at once; equal rows arrive together and are counted there by a window. Tables are written with smaller tasks, as each now sorts its rows twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 1178 s, shuffle 4.61 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 5299 -> 4562 s, shuffle 27.76 -> 17.28 GB, spill 3.59 -> 0.01 GB, read 5.02 -> 5.03 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1174 -> 948 MB; with hot keys, at 1 GB of input CPU 1198 -> 1125 s, shuffle 4.57 -> 2.87 GB, spill 0.10 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 875 -> 1342 MB.

@@ -12,11 +12,11 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendora.plans.quality import CROSS_FIELD_RULES, DIMENSION_PARENTS, FOREIGN_KEYS, SIGN_RULES
-from vendora.session import checkpoint_dir
+from vendora.session import checkpoint_dir, smaller_tasks
 from vendora.sources.tables import load_tables
 
 TABLES = ("products", "customers", "shop_orders", "order_items", "payments", "shipments", "order_returns", "inventory",
@@ -38,6 +38,23 @@ def references(table: str) -> list[tuple[str, str, str, bool]]:
     return [tuple(key) for child, *key in FOREIGN_KEYS if child == table]
 
 
+def _once(rows: DataFrame, table: str) -> DataFrame:
+    """The different rows of a table with ``equal_rows``, their number.
+
+    Rows that will look for a parent in a large table move to its key at once:
+    equal rows have equal keys, so that one shuffle serves both.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    keys = [column for column, parent, *_ in references(table) if parent not in DIMENSION_PARENTS]
+    if not keys:
+        return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("equal_rows"))
+    equal = Window.partitionBy(*columns).orderBy(columns[0])
+    every = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.repartition(keys[0])
+            .select(*columns, F.count(F.lit(1)).over(every).alias("equal_rows"), F.row_number().over(equal).alias("_copy"))
+            .where("_copy = 1").drop("_copy"))
+
+
 def with_faults(tables, table: str) -> DataFrame:
     """The different rows of a table with ``equal_rows``, their number, and ``broken_rules``, names of all rules they break.
 
@@ -48,7 +65,7 @@ def with_faults(tables, table: str) -> DataFrame:
     if table in WITHOUT_COPIES:
         rows = rows.withColumn("equal_rows", F.lit(1).cast("long"))
     else:
-        rows = rows.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("equal_rows"))
+        rows = _once(rows, table)
     broken: list[Column] = [F.when(F.expr(predicate), F.lit(name)) for name, predicate in row_rules(table).items()]
     for number, (column, parent, key, optional) in enumerate(references(table)):
         found = tables[parent].select(F.col(key).alias(f"parent_{number}")).where(F.col(key).isNotNull()).distinct()
@@ -66,7 +83,10 @@ def write_quarantine(tables, path: str, names=TABLES) -> None:
     """Write every table to ``path``/table, with clean and quarantined rows in separate partitions."""
     for table in names:
         verdict = F.when(F.size("broken_rules") > 0, "quarantined").otherwise("clean")
-        with_faults(tables, table).withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{path}/{table}")
+        rows = with_faults(tables, table).withColumn("verdict", verdict)
+        # Tasks sort their rows twice, for copies and for the verdict, so each gets fewer of them.
+        with smaller_tasks(rows.sparkSession, 4):
+            rows.write.partitionBy("verdict").parquet(f"{path}/{table}")
 
 
 def _written(spark: SparkSession, path: str, table: str) -> DataFrame:
